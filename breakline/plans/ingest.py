@@ -33,7 +33,7 @@ def classify_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_bar_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vendor.decode_bar_pages(read_table(spark, tables_dir, "vendor_pages")).drop("fetched_at")
+    return vendor.decode_bar_pages(read_table(spark, tables_dir, "vendor_pages"))
 
 
 def decode_ticker_info(spark: SparkSession, tables_dir: str) -> DataFrame:
