@@ -303,3 +303,7 @@ message_bars AS (
 BREAKOUTS_FROM_MESSAGES_SQL = (
     f"WITH {DECODED_CTE},{MESSAGE_BARS_CTE},{daily_cte('message_bars')},{scored_cte()} SELECT * FROM scored"
 )
+
+LATEST_MESSAGE_BARS_SQL = f"WITH {DECODED_CTE},{MESSAGE_BARS_CTE} SELECT * FROM message_bars"
+
+LANDED_BARS_SQL = f"WITH {_LANDED} SELECT ticker, datetime, openv, highv, lowv, closev, volume FROM landed"

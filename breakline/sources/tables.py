@@ -54,19 +54,23 @@ def upsert(
     partition_col: str,
     partition_expr: Column,
     tiebreak: list[str] | None = None,
+    batch_wins: bool = True,
 ) -> None:
     """Merge ``batch`` into the table at ``path`` on ``keys``.
 
-    A key in both takes the batch's values; other keys keep their own. Within
-    the batch, the row largest in ``tiebreak`` wins (nulls lowest), so the
-    result does not depend on row order. ``partition_expr`` computes the
+    With ``batch_wins`` a key in both takes the batch's values; otherwise the
+    row largest in ``tiebreak`` wins wherever it comes from (versioned rows,
+    such as messages ordered by publication). Other keys keep their own.
+    Within the batch the row largest in ``tiebreak`` wins (nulls lowest), so
+    the result does not depend on row order. ``partition_expr`` computes the
     table's partition column from a row.
     """
     tiebreak = tiebreak or []
+    order = ["_pri", *tiebreak] if batch_wins else [*tiebreak, "_pri"]
     batch = batch.withColumn(partition_col, partition_expr)
     columns = batch.columns
     if not path_exists(spark, path):
-        _latest(batch.withColumn("_pri", F.lit(1)), keys, ["_pri", *tiebreak], columns).write.partitionBy(
+        _latest(batch.withColumn("_pri", F.lit(1)), keys, order, columns).write.partitionBy(
             partition_col
         ).parquet(path)
         return
@@ -75,7 +79,7 @@ def upsert(
     merged = _latest(
         existing.withColumn("_pri", F.lit(0)).unionByName(batch.withColumn("_pri", F.lit(1))),
         keys,
-        ["_pri", *tiebreak],
+        order,
         columns,
     )
     stage = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
@@ -94,4 +98,5 @@ def upsert(
 def _latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     others = [c for c in columns if c not in keys and c not in order]
     winner = F.max(F.struct(*order, *others)).alias("_w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
+    kept = [c for c in columns if c not in keys]
+    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in kept])
