@@ -34,6 +34,6 @@ def fixed2_half_up(x: Column) -> Column:
     sign even when it rounds to zero. Null gives null.
     """
     magnitude = F.round(F.abs(x).try_cast("decimal(38,16)"), 2)
-    text = F.format_string("%.2f", magnitude)
+    text = magnitude.cast("decimal(38,2)").cast("string")
     negative = F.startswith(x.cast("string"), F.lit("-"))
     return F.when(x.isNotNull(), F.when(negative, F.concat(F.lit("-"), text)).otherwise(text))

@@ -75,7 +75,7 @@ def upsert(
         ).parquet(path)
         return
     touched = batch.select(partition_col).distinct()
-    existing = spark.read.parquet(path).join(touched, on=partition_col, how="left_semi").select(*columns)
+    existing = spark.read.schema(batch.schema).parquet(path).join(touched, on=partition_col, how="left_semi").select(*columns)
     merged = _latest(
         existing.withColumn("_pri", F.lit(0)).unionByName(batch.withColumn("_pri", F.lit(1))),
         keys,
@@ -85,7 +85,8 @@ def upsert(
     stage = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     merged.write.partitionBy(partition_col).parquet(stage)
     (
-        spark.read.parquet(stage)
+        spark.read.schema(merged.schema)
+        .parquet(stage)
         .select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

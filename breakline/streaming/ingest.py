@@ -94,7 +94,7 @@ def read_intraday(spark: SparkSession, target: str) -> DataFrame:
     """The intraday table's bars."""
     if not TB.path_exists(spark, target):
         return spark.createDataFrame([], DECODED_MESSAGE).select(*INTRADAY_COLUMNS)
-    return spark.read.parquet(target).select(*INTRADAY_COLUMNS)
+    return spark.read.schema(DECODED_MESSAGE).parquet(target).select(*INTRADAY_COLUMNS)
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

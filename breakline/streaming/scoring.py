@@ -135,7 +135,9 @@ def upsert_breakouts(spark: SparkSession, target: str, scored: DataFrame) -> Non
 
 
 def read_breakouts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*SCORED_COLUMNS)
+    from breakline.schemas import SCORED
+
+    return spark.read.schema(SCORED).parquet(target).select(*SCORED_COLUMNS)
 
 
 def start_scoring(
@@ -145,7 +147,9 @@ def start_scoring(
     daily = spark.readStream.schema(DAILY).parquet(daily_dir)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
         upsert_breakouts(batch.sparkSession, breakouts, batch)
+        batch.unpersist()
 
     writer = stream_breakouts(daily).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
