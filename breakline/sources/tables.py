@@ -70,7 +70,7 @@ def upsert(
     batch = batch.withColumn(partition_col, partition_expr)
     columns = batch.columns
     if not path_exists(spark, path):
-        _latest(batch.withColumn("_pri", F.lit(1)), keys, order, columns).write.partitionBy(
+        _latest(batch.withColumn("_pri", F.lit(1)), keys, order, columns, partition_col).write.partitionBy(
             partition_col
         ).parquet(path)
         return
@@ -81,6 +81,7 @@ def upsert(
         keys,
         order,
         columns,
+        partition_col,
     )
     stage = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     merged.write.partitionBy(partition_col).parquet(stage)
@@ -96,8 +97,24 @@ def upsert(
     remove_own_folder(spark, stage)
 
 
-def _latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    others = [c for c in columns if c not in keys and c not in order]
+def _latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str], partition_col: str) -> DataFrame:
+    """The winning row per key, laid out for writing partition by partition.
+
+    Rows are range-partitioned on ``(partition_col, *keys)``; the partition
+    column is a function of the keys, so grouping by it as well changes
+    nothing, and the one exchange serves both the merge and the file layout:
+    each task writes a contiguous run of partitions (a large partition is
+    split between tasks) instead of every task writing a file into every
+    partition.
+    """
+    group = [*keys, partition_col]
+    others = [c for c in columns if c not in group and c not in order]
     winner = F.max(F.struct(*order, *others)).alias("_w")
-    kept = [c for c in columns if c not in keys]
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in kept])
+    kept = [c for c in columns if c not in group]
+    return (
+        df.repartitionByRange(partition_col, *keys)
+        .groupBy(*group)
+        .agg(winner)
+        .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in kept], partition_col)
+        .select(*columns)
+    )
