@@ -40,6 +40,23 @@ SELECT ticker, first_open, last_close,
        last_date, n_breakouts
 FROM ov"""
 
+
+
+def _fixed2_sql(x: str) -> str:
+    """Two decimals, half away from zero, from the shortest decimal form."""
+    magnitude = f"CAST(round(CAST(CAST(abs({x}) AS VARCHAR) AS DECIMAL(38,16)), 2) AS DECIMAL(38,2))"
+    sign = f"CASE WHEN starts_with(CAST({x} AS VARCHAR), '-') THEN '-' ELSE '' END"
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE {sign} || CAST({magnitude} AS VARCHAR) END"
+
+
+OVERVIEW_TEXT_SQL = f"""{SCORED_CTES}, ov AS ({_OVERVIEW_AGG}),
+t AS (SELECT ticker, first_open, last_close,
+             (last_close - first_open) / nullif(first_open, 0) * 100 AS change_pct, last_date FROM ov)
+SELECT ticker, strftime(last_date, '%d/%m/%Y') AS last_date_text,
+       {_fixed2_sql('first_open')} AS open_text, {_fixed2_sql('last_close')} AS close_text,
+       {_fixed2_sql('change_pct')} || '%' AS change_text
+FROM t"""
+
 CLOSE_RANGE_SQL = f"{SCORED_CTES} SELECT ticker, min(closev) AS min_close, max(closev) AS max_close FROM scored GROUP BY ticker"
 
 BREAKOUT_DATES_SQL = f"{SCORED_CTES}, ov AS ({_OVERVIEW_AGG}) SELECT ticker, dates FROM ov"
