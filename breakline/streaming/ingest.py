@@ -29,48 +29,79 @@ class IngestPaths:
     checkpoints: str
 
 
-def start_ingestion(
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
+def start_merged_stream(
     raw: DataFrame, paths: IngestPaths, available_now: bool = True, interval: str = "1 second"
 ) -> list[StreamingQuery]:
-    """Start the three ingestion queries over the raw message stream ``raw``.
-
-    1. valid bars -> merged bar stream (Parquet file sink, exactly once);
-    2. undecodable messages -> quarantine (Parquet file sink);
-    3. merged bar stream -> keyed intraday table, merged per micro-batch.
+    """Valid bars -> merged bar stream, undecodable messages -> quarantine.
 
-    With ``available_now`` each query processes what is there and stops;
-    otherwise it runs on a processing-time trigger of ``interval``.
+    Both are Parquet file sinks, which commit each micro-batch exactly once
+    through their metadata logs.
     """
     decoded = messages.with_decoded(raw)
     good = decoded.where("_valid").select(*messages.POSITION_COLUMNS, *messages._typed_bar_columns())
     bad = decoded.where(~F.col("_valid")).select(*messages.POSITION_COLUMNS, "value")
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-
-    q_merged = trigger(
+    q_merged = _trigger(
         good.writeStream.format("parquet")
         .option("path", paths.merged)
         .option("checkpointLocation", f"{paths.checkpoints}/merged")
-        .outputMode("append")
+        .outputMode("append"),
+        available_now,
+        interval,
     ).start()
-    q_bad = trigger(
+    q_bad = _trigger(
         bad.writeStream.format("parquet")
         .option("path", paths.quarantine)
         .option("checkpointLocation", f"{paths.checkpoints}/quarantine")
-        .outputMode("append")
+        .outputMode("append"),
+        available_now,
+        interval,
     ).start()
-    if available_now:
-        # The table merge reads the merged stream; let its files exist first.
-        q_merged.awaitTermination()
-    spark = raw.sparkSession
+    return [q_merged, q_bad]
+
+
+def start_intraday_merge(
+    spark: SparkSession, paths: IngestPaths, available_now: bool = True, interval: str = "1 second"
+) -> StreamingQuery:
+    """Merged bar stream -> keyed intraday table, merged per micro-batch.
+
+    The merge keeps, per ``(ticker, datetime)``, the latest published
+    version, so replaying a micro-batch after a failure changes nothing.
+    """
     merged = spark.readStream.schema(DECODED_MESSAGE).parquet(paths.merged)
-    q_table = trigger(
+    return _trigger(
         merged.writeStream.foreachBatch(_intraday_merger(paths.intraday)).option(
             "checkpointLocation", f"{paths.checkpoints}/intraday"
-        )
+        ),
+        available_now,
+        interval,
     ).start()
-    return [q_merged, q_bad, q_table]
+
+
+def start_ingestion(
+    raw: DataFrame, paths: IngestPaths, available_now: bool = True, interval: str = "1 second"
+) -> list[StreamingQuery]:
+    """Start the three ingestion queries over the raw message stream ``raw``.
+
+    1. valid bars -> merged bar stream (Parquet file sink, exactly once);
+    2. undecodable messages -> quarantine (Parquet file sink);
+    3. merged bar stream -> keyed intraday table, merged per micro-batch.
+
+    With ``available_now`` each query processes what is there and stops;
+    otherwise it runs on a processing-time trigger of ``interval``.
+    """
+    q_merged, q_bad = start_merged_stream(raw, paths, available_now, interval)
+    spark = raw.sparkSession
+    if available_now:
+        # The table merge reads the merged stream; let its files exist first.
+        q_merged.awaitTermination()
+    else:
+        fs, folder = TB._jvm_path(spark, paths.merged)
+        fs.mkdirs(folder)
+    return [q_merged, q_bad, start_intraday_merge(spark, paths, available_now, interval)]
 
 
 def _intraday_merger(target: str):
