@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Upper bound on the partitions one upsert may touch (about 27 years of days).
+MAX_TOUCHED_PARTITIONS = 10_000
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -74,8 +78,23 @@ def upsert(
             partition_col
         ).parquet(path)
         return
-    touched = batch.select(partition_col).distinct()
-    existing = spark.read.schema(batch.schema).parquet(path).join(touched, on=partition_col, how="left_semi").select(*columns)
+    # Partition values of the batch: one per calendar day or month it spans,
+    # so the list is bounded by the calendar, and the filter prunes the
+    # table to those partitions at planning time.
+    batch = batch.persist()
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        batch.unpersist()
+        return
+    if len(touched) > MAX_TOUCHED_PARTITIONS:
+        batch.unpersist()
+        raise ValueError(f"batch spans {len(touched)} partitions; split it into smaller batches")
+    existing = (
+        spark.read.schema(batch.schema)
+        .parquet(path)
+        .where(F.col(partition_col).isin(touched))
+        .select(*columns)
+    )
     merged = _latest(
         existing.withColumn("_pri", F.lit(0)).unionByName(batch.withColumn("_pri", F.lit(1))),
         keys,
@@ -95,6 +114,7 @@ def upsert(
         .parquet(path)
     )
     remove_own_folder(spark, stage)
+    batch.unpersist()
 
 
 def _latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str], partition_col: str) -> DataFrame:
