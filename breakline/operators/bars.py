@@ -17,6 +17,9 @@ from breakline.schemas import BAR_COLUMNS, DAILY_COLUMNS
 
 # Tie-break order among rows of one key received at the same moment.
 _TIEBREAK = ["volume", "closev", "openv", "highv", "lowv"]
+# Version order of landed rows of one key: the largest wins.
+VERSION_ORDER = ["received_at", *_TIEBREAK]
+LANDED_COLUMNS = ["ticker", "datetime", "openv", "highv", "lowv", "closev", "volume", "received_at"]
 
 
 def current_bars(landed: DataFrame, version_col: str = "received_at") -> DataFrame:

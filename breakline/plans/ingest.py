@@ -109,15 +109,22 @@ def current_bars_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_intraday(spark: SparkSession, target: str, landed: DataFrame) -> None:
-    """Merge landed rows into the intraday table at ``target``."""
+    """Merge landed rows into the intraday table at ``target``.
+
+    The merge itself applies the current-bar rule -- per key, the latest
+    received version, then the largest values -- to the landed rows and the
+    stored ones together, so one exchange both picks the current bars and
+    lays them out by day.
+    """
     TB.upsert(
         spark,
         target,
-        B.current_bars(landed),
+        landed.select(*B.LANDED_COLUMNS),
         keys=["ticker", "datetime"],
         partition_col="day",
         partition_expr=wall_date("datetime"),
-        tiebreak=["received_at", "volume", "closev", "openv", "highv", "lowv"],
+        tiebreak=B.VERSION_ORDER,
+        batch_wins=False,
     )
 
 
