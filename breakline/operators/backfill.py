@@ -138,3 +138,18 @@ def extend_history(watchlist: DataFrame, archive: DataFrame, fresh: DataFrame, p
             F.when(F.col("_w._prio") == 1, F.lit("archive")).otherwise(F.lit("fresh")).alias("origin"),
         )
     )
+
+
+def missing_weekdays(daily: DataFrame) -> DataFrame:
+    """Weekdays inside each ticker's span of daily rows that have no row.
+
+    The span runs from the ticker's first to its last daily row; a gap day
+    is a Monday-to-Friday date in it without bars -- the days a downloader
+    would fetch again. One row per ticker and missing day. The calendar is
+    built per ticker from its own span, so it grows with tickers times days,
+    never with bars.
+    """
+    have = daily.select("ticker", wall_date("datetime").alias("day"))
+    spans = have.groupBy("ticker").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = spans.select("ticker", F.explode(F.sequence("_first", "_last")).alias("day"))
+    return weekdays_only(calendar).join(have, on=["ticker", "day"], how="left_anti")

@@ -75,6 +75,12 @@ def breakouts_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.detect_breakouts(B.daily_ohlcv(stored))
 
 
+def missing_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays inside each ticker's history with no current bar."""
+    current = B.current_bars(read_table(spark, tables_dir, "minute_bars")).drop("received_at")
+    return BF.missing_weekdays(B.daily_ohlcv(current))
+
+
 def write_bars_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export current bars as one headed CSV file per ticker; returns the lines."""
     current = B.current_bars(read_table(spark, tables_dir, "minute_bars")).drop("received_at")
@@ -158,3 +164,11 @@ lines AS (
                    coalesce(CAST(volume AS VARCHAR), '')) AS line
   FROM current_bars)
 SELECT * FROM lines"""
+
+MISSING_WEEKDAYS_SQL = f"""WITH {CURRENT_BARS_CTE},
+have AS (SELECT DISTINCT ticker, CAST(datetime AS DATE) AS day FROM current_bars),
+spans AS (SELECT ticker, min(day) AS first_day, max(day) AS last_day FROM have GROUP BY ticker),
+calendar AS (
+  SELECT ticker, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM spans)
+SELECT c.ticker, c.day FROM calendar c
+WHERE isodow(c.day) <= 5 AND NOT EXISTS (SELECT 1 FROM have h WHERE h.ticker = c.ticker AND h.day = c.day)"""

@@ -40,6 +40,11 @@ def decode_ticker_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor.decode_ticker_info(read_table(spark, tables_dir, "ticker_pages"))
 
 
+def latest_ticker_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The instrument dimension: each ticker's latest successful lookup."""
+    return vendor.latest_ticker_info(read_table(spark, tables_dir, "ticker_pages"))
+
+
 def bar_counts_per_ticker_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bar_counts_per_ticker_day(read_table(spark, tables_dir, "minute_bars"))
 
@@ -314,3 +319,9 @@ BREAKOUTS_FROM_MESSAGES_SQL = (
 LATEST_MESSAGE_BARS_SQL = f"WITH {DECODED_CTE},{MESSAGE_BARS_CTE} SELECT * FROM message_bars"
 
 LANDED_BARS_SQL = f"WITH {_LANDED} SELECT ticker, datetime, openv, highv, lowv, closev, volume FROM landed"
+
+LATEST_TICKER_INFO_SQL = f"""
+WITH info AS ({DECODE_TICKER_INFO_SQL})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) AS rn FROM info) AS r
+WHERE rn = 1"""
