@@ -2,16 +2,14 @@
 
 A keyed table is a Parquet folder partitioned by a coarse date column. An
 upsert touches only the partitions that the batch falls in: it reads those
-partitions, lets the batch win on each key, writes the merged partitions to
-a staging folder and then swaps them in with a dynamic partition overwrite.
+partitions (pruned at planning time), lets the batch win on each key, and
+swaps the merged partitions in with a dynamic partition overwrite.
 Re-running the same upsert gives the same table, so a micro-batch or job
 that is retried after a lost executor or driver leaves no duplicate keys.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,18 +100,15 @@ def upsert(
         columns,
         partition_col,
     )
-    stage = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    merged.write.partitionBy(partition_col).parquet(stage)
+    # Dynamic partition overwrite writes the merged partitions to Spark's own
+    # staging folder and swaps them in at job commit; the stored files read
+    # above stay in place until then, so a retried task still sees them.
     (
-        spark.read.schema(merged.schema)
-        .parquet(stage)
-        .select(*columns)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    remove_own_folder(spark, stage)
     batch.unpersist()
 
 
