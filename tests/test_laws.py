@@ -192,3 +192,33 @@ def test_intraday_reload_leaves_table_unchanged(spark, scale, tmp_path):
     ingest.load_intraday(spark, target, landed)
     after = spark.read.parquet(target).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+
+
+def test_scores_ignore_input_order_and_partitioning(spark):
+    from breakline.operators.signals import detect_breakouts
+
+    landed = read_table(spark, odd_dir(), "minute_bars")
+    shuffled = landed.repartition(7).orderBy(F.rand(seed=3))
+    a = detect_breakouts(B.daily_ohlcv(B.current_bars(landed)))
+    b = detect_breakouts(B.daily_ohlcv(B.current_bars(shuffled)))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_later_days_never_change_earlier_scores(spark):
+    from breakline.operators.signals import detect_breakouts
+
+    current = B.current_bars(read_table(spark, odd_dir(), "minute_bars"))
+    cut = dt.datetime(2024, 2, 1)
+    full = detect_breakouts(B.daily_ohlcv(current)).where(F.col("datetime") < F.lit(cut))
+    prefix = detect_breakouts(B.daily_ohlcv(current.where(F.col("datetime") < F.lit(cut))))
+    assert full.exceptAll(prefix).count() == 0 and prefix.exceptAll(full).count() == 0
+
+
+def test_tickers_are_scored_independently(spark):
+    from breakline.operators.signals import detect_breakouts
+
+    daily = B.daily_ohlcv(B.current_bars(read_table(spark, odd_dir(), "minute_bars")))
+    one = daily.select("ticker").distinct().orderBy("ticker").first()[0]
+    alone = detect_breakouts(daily.where(F.col("ticker") == one))
+    together = detect_breakouts(daily).where(F.col("ticker") == one)
+    assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
