@@ -42,3 +42,18 @@ def read_message_topics(spark: SparkSession, servers: str, pattern: str, **optio
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("published_at"),
     )
+
+
+def publish_to_topics(messages: DataFrame, servers: str, **options: str) -> None:
+    """Publish ``(topic, msg_key, value)`` rows to Kafka in one batch write.
+
+    Needs the Spark Kafka connector on the class path.
+    """
+    writer = (
+        messages.select("topic", F.col("msg_key").alias("key"), "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+    )
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()

@@ -62,3 +62,40 @@ def test_stream_scoring_equals_batch_across_restarts(spark, tmp_path):
     streamed = SC.read_breakouts(spark, f"{root}/breakouts")
     batch = S.detect_breakouts(daily)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_replay_writes_one_file_per_topic_in_offset_order(spark, tmp_path):
+    import json
+
+    folder = tmp_path / "bars"
+    folder.mkdir()
+    (folder / "AAA.csv").write_text(
+        "ticker,timestamp,open,high,low,close,volume\n"
+        "AAA,2024-01-02 09:30:00,10,11,9.5,10.5,100\nAAA,2024-01-02 09:31:00,10.5,11,10,11,200\n"
+    )
+    (folder / "AAA.B.csv").write_text(
+        "ticker,timestamp,open,high,low,close,volume,description\nAAA.B,2024-01-02 09:30:00.250,1,2,0.5,1.5,7,class b\n"
+    )
+    out = tmp_path / "topics"
+    out.mkdir()
+    published = csv_files.publish_bar_messages(spark, str(folder), out_dir=str(out))
+    assert sorted((m.topic, m.msg_offset, m.msg_key) for m in published.collect()) == [
+        ("AAA", 0, "AAA.B"), ("AAA", 1, "AAA"), ("AAA", 2, "AAA"),
+    ]
+    lines = (out / "AAA.jsonl").read_text().splitlines()
+    decoded = [json.loads(x) for x in lines]
+    assert [d["ticker"] for d in decoded] == ["AAA.B", "AAA", "AAA"]
+    assert decoded[0]["datetime"] == "2024-01-02 09:30:00.250" and decoded[0]["description"] == "class b"
+    assert decoded[1]["volume"] == 100 and "description" not in decoded[1]
+
+
+def test_second_flagship_run_leaves_tables_unchanged(spark, tmp_path):
+    from breakline.plans.warehouse import TablePaths, build_breakout_tables
+
+    landed = read_table(spark, tables_dir("sf0.001"), "minute_bars")
+    paths = TablePaths(str(tmp_path / "i"), str(tmp_path / "d"), str(tmp_path / "b"))
+    build_breakout_tables(spark, landed, paths)
+    before = {p: sorted(map(tuple, spark.read.parquet(p).collect())) for p in (paths.intraday, paths.daily, paths.breakouts)}
+    build_breakout_tables(spark, landed, paths)
+    after = {p: sorted(map(tuple, spark.read.parquet(p).collect())) for p in (paths.intraday, paths.daily, paths.breakouts)}
+    assert before == after
