@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breakline.functions.dates import day_bounds_epoch, wall_date
+from breakline.operators.bars import latest_by
 from breakline.sources.vendor import OK, RETRY, ERROR, page_bars, with_outcome
 
 
@@ -126,17 +127,16 @@ def extend_history(watchlist: DataFrame, archive: DataFrame, fresh: DataFrame, p
             F.lit(None).cast("long").alias("_neg_line"),
         )
     )
-    winner = F.max(F.struct("_prio", "_fetched", "_page", "_item", "_neg_line", *values)).alias("_w")
-    return (
-        from_archive.unionByName(from_pages)
-        .groupBy("ticker", "datetime")
-        .agg(winner)
-        .select(
-            "ticker",
-            "datetime",
-            *[F.col(f"_w.{c}").alias(c) for c in values],
-            F.when(F.col("_w._prio") == 1, F.lit("archive")).otherwise(F.lit("fresh")).alias("origin"),
-        )
+    ranked = latest_by(
+        from_archive.unionByName(from_pages),
+        ["ticker", "datetime"],
+        ["_prio", "_fetched", "_page", "_item", "_neg_line"],
+    )
+    return ranked.select(
+        "ticker",
+        "datetime",
+        *values,
+        F.when(F.col("_prio") == 1, F.lit("archive")).otherwise(F.lit("fresh")).alias("origin"),
     )
 
 

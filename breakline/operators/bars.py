@@ -30,31 +30,28 @@ def current_bars(landed: DataFrame, version_col: str = "received_at") -> DataFra
     lowest. Values are kept as they are, exact repeats collapse, and the
     result is a fixed point of the function.
 
-    Spark plans the rank as a partial top-1 per key before the exchange on
-    ``(ticker, datetime)`` -- repeats are dropped map-side, like a partial
+    Spark plans the ranking as a partial top-1 per key before the exchange
+    on ``(ticker, datetime)`` -- repeats are dropped map-side, like a partial
     aggregate -- and a final top-1 after it. Sorting the flat columns
     measured about 13% faster on 10M bars than an aggregate of a struct,
     which Spark can only run as a sort-based aggregate.
     """
-    order = [F.col(version_col).desc()] + [F.col(c).desc_nulls_last() for c in _TIEBREAK]
-    rank = F.row_number().over(Window.partitionBy("ticker", "datetime").orderBy(*order))
-    return (
-        landed.select(*LANDED_COLUMNS[:-1], F.col(version_col))
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    columns = [*LANDED_COLUMNS[:-1], version_col]
+    return latest_by(landed.select(*columns), ["ticker", "datetime"], [version_col, *_TIEBREAK])
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per ``keys``: the row largest in ``order`` (nulls lowest).
+    """One row per ``keys``: the row largest in ``order``, compared left to right.
 
-    ``order`` must make rows of a key distinct, so the winner is the same
-    whatever the input order or partitioning.
+    Nulls count as lowest. Columns outside ``keys`` and ``order`` break any
+    remaining tie, so the winner does not depend on input order or
+    partitioning. Planned as a top-1 window per key, which Spark runs as a
+    partial top-1 before the exchange and a final one after it.
     """
-    others = [c for c in df.columns if c not in keys and c not in order]
-    winner = F.max(F.struct(*order, *others)).alias("_w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + others])
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    ranking = [F.col(c).desc_nulls_last() for c in [*order, *rest]]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def daily_ohlcv(bars: DataFrame, swap_high_low: bool = False) -> DataFrame:

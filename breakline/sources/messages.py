@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breakline.functions.text import topic_of
+from breakline.operators.bars import latest_by
 from breakline.schemas import BAR_MESSAGE
 
 _CORRUPT = "_corrupt_record"
@@ -127,14 +128,11 @@ def latest_message_bars(decoded: DataFrame) -> DataFrame:
     Ties on ``published_at`` go to the larger partition, then the larger
     offset, so the choice does not depend on arrival order.
     """
-    winner = F.max(
-        F.struct("published_at", "msg_partition", "msg_offset", "openv", "highv", "lowv", "closev", "volume")
-    ).alias("_w")
-    return decoded.groupBy("ticker", "datetime").agg(winner).select(
-        "ticker",
-        "datetime",
-        *[F.col(f"_w.{c}").alias(c) for c in ["openv", "highv", "lowv", "closev", "volume"]],
-    )
+    values = ["openv", "highv", "lowv", "closev", "volume"]
+    version = ["published_at", "msg_partition", "msg_offset"]
+    return latest_by(
+        decoded.select("ticker", "datetime", *version, *values), ["ticker", "datetime"], version
+    ).select("ticker", "datetime", *values)
 
 
 def message_counts_per_topic(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ that is retried after a lost executor or driver leaves no duplicate keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -116,20 +116,19 @@ def _latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str]
     """The winning row per key, laid out for writing partition by partition.
 
     Rows are range-partitioned on ``(partition_col, *keys)``; the partition
-    column is a function of the keys, so grouping by it as well changes
-    nothing, and the one exchange serves both the merge and the file layout:
-    each task writes a contiguous run of partitions (a large partition is
-    split between tasks) instead of every task writing a file into every
-    partition.
+    column is a function of the keys, so ranking within ``keys`` plus it
+    changes nothing, and the one exchange serves both the merge and the
+    file layout: each task writes a contiguous run of partitions (a large
+    partition is split between tasks) instead of every task writing a file
+    into every partition.
     """
     group = [*keys, partition_col]
-    others = [c for c in columns if c not in group and c not in order]
-    winner = F.max(F.struct(*order, *others)).alias("_w")
-    kept = [c for c in columns if c not in group]
+    rest = [c for c in columns if c not in group and c not in order]
+    ranking = [F.col(c).desc_nulls_last() for c in [*order, *rest]]
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*ranking))
     return (
         df.repartitionByRange(partition_col, *keys)
-        .groupBy(*group)
-        .agg(winner)
-        .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in kept], partition_col)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") == 1)
         .select(*columns)
     )
