@@ -7,7 +7,7 @@ from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
 ORDERED = {"list_tickers", "dashboard_overview", "dashboard_history", "dashboard_ticker_history"}
-# Reference SQL that states a query computed by another job (stand-in inputs).
+# Reference SQL shared by jobs whose inputs are built by other code; compared elsewhere.
 SHARED = {"landed_bars", "latest_message_bars"}
 
 
