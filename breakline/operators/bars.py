@@ -111,6 +111,11 @@ def select_tickers(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     return bars.join(wanted, on="ticker", how="left_semi")
 
 
+def bar_counts(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows loaded per group, for load reports (per file, ticker or day)."""
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def bar_counts_per_ticker_day(landed: DataFrame, late_after: str = "1 hour") -> DataFrame:
     """Landed rows, distinct bar times and late arrivals per ticker and day."""
     late = F.col("received_at") > F.col("datetime") + F.expr(f"INTERVAL {late_after}")

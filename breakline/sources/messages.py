@@ -52,7 +52,7 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed_bar_columns() -> list[Column]:
+def typed_bar_columns() -> list[Column]:
     m = F.col("_m")
     return [
         m["ticker"].alias("ticker"),
@@ -68,7 +68,7 @@ def _typed_bar_columns() -> list[Column]:
 
 def decode_bar_messages(messages: DataFrame) -> DataFrame:
     """Valid messages as typed bars with their topic position."""
-    return with_decoded(messages).where("_valid").select(*POSITION_COLUMNS, *_typed_bar_columns())
+    return with_decoded(messages).where("_valid").select(*POSITION_COLUMNS, *typed_bar_columns())
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     the text is parsed once.
     """
     decoded = with_decoded(messages)
-    good = decoded.where("_valid").select(*POSITION_COLUMNS, *_typed_bar_columns())
+    good = decoded.where("_valid").select(*POSITION_COLUMNS, *typed_bar_columns())
     bad = decoded.where(~F.col("_valid")).select(*POSITION_COLUMNS, "value")
     return good, bad
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 MAX_TOUCHED_PARTITIONS = 10_000
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path`` (any scheme)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,13 +27,13 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created earlier in the same run."""
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 

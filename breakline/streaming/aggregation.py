@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from breakline.sources.tables import _jvm_path
+from breakline.sources.tables import hadoop_path
 from breakline.streaming.daily import start_daily
 from breakline.streaming.scoring import start_scoring
 
@@ -46,7 +46,7 @@ def start_aggregation(
     if available_now:
         q_daily.awaitTermination()
     else:
-        fs, folder = _jvm_path(spark, paths.daily)
+        fs, folder = hadoop_path(spark, paths.daily)
         fs.mkdirs(folder)
     q_score = start_scoring(
         spark, paths.daily, paths.breakouts, f"{paths.checkpoints}/scoring", available_now=available_now

@@ -42,7 +42,7 @@ def start_merged_stream(
     through their metadata logs.
     """
     decoded = messages.with_decoded(raw)
-    good = decoded.where("_valid").select(*messages.POSITION_COLUMNS, *messages._typed_bar_columns())
+    good = decoded.where("_valid").select(*messages.POSITION_COLUMNS, *messages.typed_bar_columns())
     bad = decoded.where(~F.col("_valid")).select(*messages.POSITION_COLUMNS, "value")
     q_merged = _trigger(
         good.writeStream.format("parquet")
@@ -99,7 +99,7 @@ def start_ingestion(
         # The table merge reads the merged stream; let its files exist first.
         q_merged.awaitTermination()
     else:
-        fs, folder = TB._jvm_path(spark, paths.merged)
+        fs, folder = TB.hadoop_path(spark, paths.merged)
         fs.mkdirs(folder)
     return [q_merged, q_bad, start_intraday_merge(spark, paths, available_now, interval)]
 
