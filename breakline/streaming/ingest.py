@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from breakline.functions.dates import wall_date
 from breakline.schemas import DECODED_MESSAGE
 from breakline.sources import messages
 from breakline.sources import tables as TB
@@ -104,6 +103,16 @@ def start_ingestion(
     return [q_merged, q_bad, start_intraday_merge(spark, paths, available_now, interval)]
 
 
+# The streamed intraday table is partitioned by the hour of the bar: a live
+# micro-batch touches the current hour (and a few late ones), so a merge
+# rewrites a small slice of the day rather than the whole day.
+INTRADAY_PARTITION = "bar_hour"
+
+
+def _bar_hour():
+    return F.date_format("datetime", "yyyy-MM-dd-HH")
+
+
 def _intraday_merger(target: str):
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -112,8 +121,8 @@ def _intraday_merger(target: str):
             target,
             batch.select(*INTRADAY_COLUMNS, *MESSAGE_VERSION),
             keys=["ticker", "datetime"],
-            partition_col="day",
-            partition_expr=wall_date("datetime"),
+            partition_col=INTRADAY_PARTITION,
+            partition_expr=_bar_hour(),
             tiebreak=MESSAGE_VERSION,
             batch_wins=False,
         )
