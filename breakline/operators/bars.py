@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakline.functions.dates import day_start, wall_date
-from breakline.schemas import BAR_COLUMNS, DAILY_COLUMNS
+
 
 # Tie-break order among rows of one key received at the same moment.
 _TIEBREAK = ["volume", "closev", "openv", "highv", "lowv"]
@@ -89,16 +89,6 @@ def daily_ohlcv(bars: DataFrame, swap_high_low: bool = False) -> DataFrame:
     )
 
 
-def bars_only(df: DataFrame) -> DataFrame:
-    """Project to the seven bar columns."""
-    return df.select(*BAR_COLUMNS)
-
-
-def daily_only(df: DataFrame) -> DataFrame:
-    """Project to the eight daily columns."""
-    return df.select(*DAILY_COLUMNS)
-
-
 def select_tickers(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Rows whose ticker equals, as exact text, one in ``tickers``.
 

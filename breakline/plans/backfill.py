@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from breakline.functions.dates import wall_date
 from breakline.operators import backfill as BF

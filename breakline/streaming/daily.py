@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from breakline.operators.bars import merge_feeds
 from breakline.schemas import DAILY, DECODED_MESSAGE
 from breakline.sources import tables as TB
 
@@ -111,10 +112,7 @@ def start_separate_clocks(
     feed no longer makes another feed's in-order bars late; an idle feed
     holds back all output instead.
     """
-    clocked = [with_event_time(f, delay) for f in feeds.values()]
-    merged = clocked[0]
-    for f in clocked[1:]:
-        merged = merged.unionByName(f)
+    merged = merge_feeds(*[with_event_time(f, delay) for f in feeds.values()])
     return (
         stream_daily_ohlcv(merged)
         .writeStream.format("parquet")
