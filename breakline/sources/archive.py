@@ -15,6 +15,36 @@ from breakline.functions.text import before_first
 BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+ARCHIVE_FIELDS = ["timestamp", "open", "high", "low", "close", "volume"]
+
+
+def read_archive_files(spark, folder: str, tickers: list[str] | None = None) -> DataFrame:
+    """History lines from ``<TICKER>_1min_*.csv`` files directly in ``folder``.
+
+    Returns one row per data line: ``file_name``, ``line_no`` (the header is
+    line 1) and the typed fields, bound by each file's header; a value that
+    does not parse fails the job. With ``tickers``, only those tickers'
+    files are read (the filter is on the file name).
+    """
+    from breakline.operators.sequence import number_within
+    from breakline.sources.csv_files import read_headed_csv
+
+    rows = read_headed_csv(spark, f"{folder.rstrip('/')}/*_1min_*.csv", ARCHIVE_FIELDS)
+    if tickers is not None:
+        rows = rows.where(ticker_from_file("_file").isin(list(tickers)))
+    numbered = number_within(rows, ["_file"], ["_block"], ["_seq"], "line_no", start=2)
+    return numbered.select(
+        F.col("_file").alias("file_name"),
+        "line_no",
+        "timestamp",
+        F.col("open").cast("double").alias("open"),
+        F.col("high").cast("double").alias("high"),
+        F.col("low").cast("double").alias("low"),
+        F.col("close").cast("double").alias("close"),
+        F.col("volume").cast("long").alias("volume"),
+    )
+
+
 def ticker_from_file(file_name: str = "file_name"):
     """Ticker encoded in a history file name: the text before the first '_'."""
     return before_first(file_name, "_")

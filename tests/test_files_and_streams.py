@@ -99,3 +99,22 @@ def test_second_flagship_run_leaves_tables_unchanged(spark, tmp_path):
     build_breakout_tables(spark, landed, paths)
     after = {p: sorted(map(tuple, spark.read.parquet(p).collect())) for p in (paths.intraday, paths.daily, paths.breakouts)}
     assert before == after
+
+
+def test_history_files_read_back_as_the_line_table(spark, tmp_path):
+    from breakline.sources.archive import read_archive_files
+
+    lines = read_table(spark, tables_dir("sf0.001"), "archive_bars")
+    folder = tmp_path / "archive"
+    folder.mkdir()
+    for (name,) in lines.select("file_name").distinct().collect():
+        rows = lines.where(F.col("file_name") == name).orderBy("line_no").collect()
+        body = ["timestamp,open,high,low,close,volume"]
+        body += [f"{r.timestamp},{r.open!r},{r.high!r},{r.low!r},{r.close!r},{r.volume}" for r in rows]
+        (folder / name).write_text("\n".join(body) + "\n")
+    (folder / "notes.txt").write_text("not a history file\n")
+    back = read_archive_files(spark, str(folder))
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+    one = lines.select("file_name").first()[0].split("_")[0]
+    only = read_archive_files(spark, str(folder), tickers=[one])
+    assert only.select("file_name").distinct().count() == 1
