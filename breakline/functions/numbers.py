@@ -34,6 +34,8 @@ def fixed2_half_up(x: Column) -> Column:
     sign even when it rounds to zero. Null gives null.
     """
     magnitude = F.round(F.abs(x).try_cast("decimal(38,16)"), 2)
-    text = magnitude.cast("decimal(38,2)").cast("string")
+    # Beyond about 1e22 the decimal cannot hold the value; such numbers have
+    # no fraction left to round, so plain fixed formatting is exact.
+    text = F.coalesce(magnitude.cast("decimal(38,2)").cast("string"), F.format_string("%.2f", F.abs(x)))
     negative = F.startswith(x.cast("string"), F.lit("-"))
     return F.when(x.isNotNull(), F.when(negative, F.concat(F.lit("-"), text)).otherwise(text))

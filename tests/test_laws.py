@@ -138,10 +138,10 @@ def test_number_within_matches_row_number(spark):
 
 
 def test_fixed_two_decimals_half_up(spark):
-    values = [0.125, 2.675, -0.001, -0.0, 1e-9, 123.0, None, -2.675]
+    values = [0.125, 2.675, -0.001, -0.0, 1e-9, 123.0, None, -2.675, 1e25]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(fixed2_half_up(F.col("x"))).collect()]
-    assert got == ["0.13", "2.68", "-0.00", "-0.00", "0.00", "123.00", None, "-2.68"]
+    assert got == ["0.13", "2.68", "-0.00", "-0.00", "0.00", "123.00", None, "-2.68", "10000000000000000000000000.00"]
 
 
 def test_backfill_plan_examples(spark):
