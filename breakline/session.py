@@ -49,9 +49,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (the streaming state function) need
     the package there. When it is already installed on the cluster this is
-    harmless; otherwise the package is zipped once per Spark application and
-    distributed by Spark.
+    harmless; otherwise the package is zipped in memory once per Spark
+    application, written below the shared root and distributed by Spark.
     """
+    import io
     import os
     import zipfile
 
@@ -59,12 +60,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="breakline-pkg-"), "breakline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{new_work_dir(spark, 'package')}/breakline.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
