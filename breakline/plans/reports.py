@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breakline.operators import reports as R
 from breakline.plans.scoring import SCORED_CTES, detect_breakouts
+from breakline.session import materialize
 
 # "Today" for reports that fall back to the current date.
 AS_OF = "2025-01-02"
@@ -170,7 +171,8 @@ def slice_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def breakout_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.breakout_context(detect_breakouts(spark, tables_dir), days=30)
+    # The scored days feed both the anchors and the rows around them.
+    return R.breakout_context(materialize(detect_breakouts(spark, tables_dir)), days=30)
 
 
 def candle_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +188,8 @@ def deviation_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_breakout_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dashboard_breakout_context(detect_breakouts(spark, tables_dir), AS_OF, days=30)
+    # The scored days feed both the default anchors and the rows around them.
+    return R.dashboard_breakout_context(materialize(detect_breakouts(spark, tables_dir)), AS_OF, days=30)
 
 
 def dashboard_history(spark: SparkSession, tables_dir: str) -> DataFrame:

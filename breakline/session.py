@@ -78,3 +78,16 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For small derived tables used more than once in a plan (the scored days,
+    one row per ticker and day): the expensive work upstream runs once, and
+    lineage is cut so a lost executor does not recompute it.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
