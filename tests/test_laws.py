@@ -222,3 +222,19 @@ def test_tickers_are_scored_independently(spark):
     alone = detect_breakouts(daily.where(F.col("ticker") == one))
     together = detect_breakouts(daily).where(F.col("ticker") == one)
     assert alone.exceptAll(together).count() == 0 and together.exceptAll(alone).count() == 0
+
+
+def test_message_text_rules(spark):
+    import json
+
+    rows = [
+        ("IFMY.B", dt.datetime(2024, 1, 2, 9, 30), 10.5, None, 9.25, 10.0, 100, T0),
+        ("AAA", dt.datetime(2024, 1, 2, 9, 30, 0, 250000), 1.0, 2.0, 0.5, 1.5, None, T0),
+    ]
+    out = messages.encode_bar_messages(spark.createDataFrame(rows, LANDED)).orderBy("msg_key").collect()
+    first, second = json.loads(out[0].value), json.loads(out[1].value)
+    assert (out[0].topic, out[0].msg_key) == ("AAA", "AAA")
+    assert (out[1].topic, out[1].msg_key) == ("IFMY", "IFMY.B")
+    assert first["datetime"] == "2024-01-02 09:30:00.250" and "volume" not in first
+    assert second["datetime"] == "2024-01-02 09:30:00" and "highv" not in second
+    assert second["volume"] == 100 and isinstance(second["volume"], int) and "description" not in second
