@@ -73,6 +73,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     agg.add_argument("--root", required=True)
     agg.add_argument("--delay", default="0 seconds", help="event-time watermark delay")
     agg.add_argument("--once", action="store_true")
+    agg.add_argument("--state-partitions", type=int, help="state store partitions for per-ticker scoring")
 
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"breakline-{args.command}").getOrCreate()
@@ -92,7 +93,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             raw = read_message_topics(spark, args.kafka, args.topics)
         queries = start_ingestion(raw, ingest_paths(args.root), available_now=args.once, interval=args.interval)
     else:
-        queries = start_aggregation(spark, aggregation_paths(args.root), delay=args.delay, available_now=args.once)
+        queries = start_aggregation(
+            spark,
+            aggregation_paths(args.root),
+            delay=args.delay,
+            available_now=args.once,
+            state_partitions=args.state_partitions,
+        )
 
     for q in queries:
         q.awaitTermination()

@@ -32,6 +32,7 @@ def start_aggregation(
     delay: str = "0 seconds",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the daily window and the scoring query over the merged bar stream."""
     q_daily = start_daily(
@@ -42,6 +43,7 @@ def start_aggregation(
         delay=delay,
         files_per_batch=files_per_batch,
         available_now=available_now,
+        state_partitions=state_partitions,
     )
     if available_now:
         q_daily.awaitTermination()
@@ -49,6 +51,11 @@ def start_aggregation(
         fs, folder = hadoop_path(spark, paths.daily)
         fs.mkdirs(folder)
     q_score = start_scoring(
-        spark, paths.daily, paths.breakouts, f"{paths.checkpoints}/scoring", available_now=available_now
+        spark,
+        paths.daily,
+        paths.breakouts,
+        f"{paths.checkpoints}/scoring",
+        available_now=available_now,
+        state_partitions=state_partitions,
     )
     return [q_daily, q_score]

@@ -83,8 +83,14 @@ def start_daily(
     delay: str = "0 seconds",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Merged bar stream -> daily table (Parquet file sink, append mode)."""
+    """Merged bar stream -> daily table (Parquet file sink, append mode).
+
+    The window state holds one row per ticker and open day;
+    ``state_partitions`` sizes its store (read at the first start and kept
+    in the checkpoint).
+    """
     bars = with_event_time(read_merged(spark, merged, files_per_batch), delay)
     writer = (
         stream_daily_ohlcv(bars)
@@ -94,7 +100,20 @@ def start_daily(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
+
+
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with its state store split into ``state_partitions``."""
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_daily(spark: SparkSession, daily: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from breakline.operators.signals import MAX_ROWS, MEAN_ROWS, apply_rule
 from breakline.schemas import DAILY, DAILY_COLUMNS, SCORED_COLUMNS
+from breakline.streaming.daily import start_with_partitions
 from breakline.session import ship_package
 from breakline.sources import tables as TB
 
@@ -141,9 +142,20 @@ def read_breakouts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_scoring(
-    spark: SparkSession, daily_dir: str, breakouts: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    daily_dir: str,
+    breakouts: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Daily table (read as a stream) -> breakouts table, upserted per batch."""
+    """Daily table (read as a stream) -> breakouts table, upserted per batch.
+
+    The state holds one small row per ticker, so ``state_partitions`` lets
+    the state store be sized by the number of tickers rather than by the
+    session's shuffle partitions. Spark reads the setting when the query
+    first starts and keeps it in the checkpoint; later restarts reuse it.
+    """
     daily = spark.readStream.schema(DAILY).parquet(daily_dir)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -153,4 +165,4 @@ def start_scoring(
 
     writer = stream_breakouts(daily).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
