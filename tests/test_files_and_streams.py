@@ -16,6 +16,9 @@ def test_csv_files_round_trip(spark, tmp_path):
     bars = B.current_bars(read_table(spark, tables_dir("sf0.001"), "minute_bars")).drop("received_at")
     out = str(tmp_path / "csv")
     os.makedirs(out)
+    first = sorted(bars.select("ticker").distinct().collect())[0][0]
+    with open(os.path.join(out, f"{first}.csv"), "w") as f:
+        f.write("an earlier export, made up for the test\n")
     csv_files.write_files_per_key(spark, csv_files.bar_csv_lines(bars), out)
     names = sorted(n for n in os.listdir(out) if not n.startswith("."))
     assert names == sorted(f"{r[0]}.csv" for r in bars.select("ticker").distinct().collect())
@@ -118,3 +121,20 @@ def test_history_files_read_back_as_the_line_table(spark, tmp_path):
     one = lines.select("file_name").first()[0].split("_")[0]
     only = read_archive_files(spark, str(folder), tickers=[one])
     assert only.select("file_name").distinct().count() == 1
+
+
+def test_a_key_written_in_several_parts_is_joined_in_order(spark, tmp_path):
+    lines = spark.range(0, 5000).select(
+        F.lit("BIG").alias("ticker"), (F.col("id") + 1).alias("line_no"), F.col("id").cast("string").alias("line")
+    )
+    out = str(tmp_path / "big")
+    os.makedirs(out)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        csv_files.write_files_per_key(spark, lines, out)
+    finally:
+        spark.conf.set(key, previous)
+    with open(os.path.join(out, "BIG.csv")) as f:
+        assert f.read().splitlines() == [str(i) for i in range(5000)]
