@@ -123,7 +123,12 @@ def read_daily(spark: SparkSession, daily: str) -> DataFrame:
 
 
 def start_separate_clocks(
-    spark: SparkSession, feeds: dict[str, DataFrame], daily: str, checkpoint: str, delay: str = "0 seconds"
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    daily: str,
+    checkpoint: str,
+    delay: str = "0 seconds",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """One decoded bar stream per feed, each with its own watermark, unioned.
 
@@ -132,15 +137,15 @@ def start_separate_clocks(
     holds back all output instead.
     """
     merged = merge_feeds(*[with_event_time(f, delay) for f in feeds.values()])
-    return (
+    writer = (
         stream_daily_ohlcv(merged)
         .writeStream.format("parquet")
         .option("path", daily)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def start_late_drop_audit(
