@@ -4,7 +4,9 @@ A suffix tree over all word positions does not fit anywhere, but its subtrees
 do. Suffixes are dealt by a prefix, the words at their window's anchor, and
 each group's subtree is built by itself, in leaf order: the suffixes under one
 inner node stand together once sorted. An inner node as deep as the window is
-a repeated passage, and the smallest doc_id below it keeps the words.
+a repeated passage, and the smallest doc_id below it keeps the words. Paths
+down to that depth travel as 64-bit fingerprints of their words, a third of the
+size of the words; two paths could only be confused within one group.
 
 A prefix that too many suffixes share is lengthened up to the whole window.
 Such a group is one deep node, of which only the smallest doc_id matters, and
@@ -14,9 +16,6 @@ hold costs one row per task.
 
 from __future__ import annotations
 
-from itertools import groupby
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,98 +26,105 @@ from breakline.llm import anchors
 from breakline.llm.texts import read_table
 
 WINDOW_WORDS = 13
-PREFIX_WORDS = 3
+PREFIX_WORDS = 4
 #: Suffix runs above which a prefix is lengthened.
 MAX_GROUP = 20_000
 
-_CONTEXT_TYPE = "array<struct<anchor:bigint,n:bigint,place:bigint,words:binary>>"
-_FOUND_TYPE = "array<struct<doc_id:{id},place:bigint,mask:int>>"
+
+def _paths(words: list[bytes], depth: int) -> np.ndarray:
+    """Fingerprints of the first ``depth`` words of every suffix that has as many."""
+    n = len(words) - depth + 1
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    paths = hashes[:n].copy()
+    for k in range(1, depth):
+        paths = paths * np.uint64(0x9E3779B97F4A7C15) + hashes[k : n + k]
+    return anchors.mix(paths)
 
 
 def find_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Anchors and places of all windows of a text's words."""
     words = data.split()
-    n = len(words)
-    if n < WINDOW_WORDS:
+    if len(words) < WINDOW_WORDS:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n)
-    grams = hashes[: n - PREFIX_WORDS + 1].copy()
-    for k in range(1, PREFIX_WORDS):
-        grams = grams * np.uint64(0x100000001B3) + hashes[k : n - PREFIX_WORDS + 1 + k]
-    grams = anchors.mix(grams)
+    grams = _paths(words, PREFIX_WORDS)
     first, count, position = anchors.anchor_runs(grams, WINDOW_WORDS - PREFIX_WORDS + 1)
-    return grams[position].view(np.int64), anchors.pack(first, anchors.tag(data), position - first, count)
-
-
-def _contexts(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """The words that each run's windows span."""
-    out = []
-    for text, runs in zip(texts, places):
-        data, runs = text.as_py() or b"", runs.as_py() or ()
-        words, own, spans = data.split() if runs else (), anchors.tag(data), []
-        for run in runs:
-            first, tagged, _, count = anchors.unpack(run["place"])
-            if tagged == own:
-                spans.append((run["anchor"], run["n"], run["place"], b" ".join(words[first : first + count + WINDOW_WORDS - 1])))
-        out.append(spans)
-    kind = pa.struct([("anchor", pa.int64()), ("n", pa.int64()), ("place", pa.int64()), ("words", pa.binary())])
-    return pa.array(out, pa.list_(kind))
-
-
-def suffixes(context: bytes) -> list[bytes]:
-    """The suffixes of a run's words, each cut at the depth of the window."""
-    words = context.split(b" ")
-    return [b" ".join(words[i : i + WINDOW_WORDS]) for i in range(len(words) - WINDOW_WORDS + 1)]
-
-
-def repeated_leaves(runs: list[tuple[int, bytes]]) -> list[int]:
-    """For each (doc_id, words) run of one group, the bits of the windows that a smaller doc_id holds.
-
-    Sorting the suffixes lists the subtree's leaves. Those below one node of
-    the window's depth are neighbours, the smallest doc_id first.
+    return grams[position].view(np.int64), anchors.pack(first, anchors.tag(data), 0, count)
+
+
+def _suffixes(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """The runs of each text with the paths of their suffixes."""
+    runs = places.flatten()
+    owner = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
+    first, tagged, _, count = anchors.unpack(runs.field("place").to_numpy())
+    paths, own = [np.empty(0, np.uint64)], np.zeros(len(runs), bool)
+    for k in np.unique(owner).tolist():
+        data = texts[k].as_py() or b""
+        mine = np.arange(*np.searchsorted(owner, [k, k + 1]))
+        mine = mine[tagged[mine] == anchors.tag(data)]
+        if len(mine):
+            own[mine] = True
+            every = _paths(data.split(), WINDOW_WORDS)
+            sizes = count[mine]
+            within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            paths.append(every[np.repeat(first[mine], sizes) + within])
+    kept = runs.filter(pa.array(own))
+    ends = np.r_[0, np.cumsum(count[own])].astype(np.int32)
+    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(paths).view(np.int64)))
+    fields = {name: kept.field(name) for name in ("anchor", "n", "place")} | {"paths": lists}
+    offsets = np.r_[0, np.cumsum(np.bincount(owner[own], minlength=len(places)))].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
+def repeated_leaves(group: np.ndarray, doc: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """Which suffixes (group, doc, path) share their path with a smaller doc of the group.
+
+    Sorting lists the leaves of each group's subtree. Those below one node of
+    the window's depth are neighbours, the smallest doc first.
     """
-    leaves = sorted((s, doc_id, k, i) for k, (doc_id, words) in enumerate(runs) for i, s in enumerate(suffixes(words)))
-    masks = [0] * len(runs)
-    for _, node in groupby(leaves, key=itemgetter(0)):
-        _, owner, _, _ = next(node)
-        for _, doc_id, k, i in node:
-            if doc_id > owner:
-                masks[k] |= 1 << i
-    return masks
+    order = np.lexsort((doc, path, group))
+    node = np.r_[True, (path[order][1:] != path[order][:-1]) | (group[order][1:] != group[order][:-1])][: len(order)]
+    smallest = doc[order][np.flatnonzero(node)][np.cumsum(node) - 1]
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = doc[order] > smallest
+    return repeated
 
 
 def _subtrees(groups: pa.Array) -> pa.Array:
-    out = []
-    for group in groups:
-        runs = group.as_py()
-        masks = repeated_leaves([(run["doc_id"], run["words"]) for run in runs])
-        out.append([(run["doc_id"], run["place"], mask) for run, mask in zip(runs, masks) if mask])
-    kind = pa.struct([("doc_id", groups.type.value_type.field("doc_id").type), ("place", pa.int64()), ("mask", pa.int32())])
-    return pa.array(out, pa.list_(kind))
-
-
-def _digests(contexts: pa.Array) -> pa.Array:
-    return pa.array([[xxhash.xxh128_digest(s) for s in suffixes(c.as_py())] for c in contexts], pa.list_(pa.binary()))
-
-
-_contexts.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
-for _function in (_subtrees, _digests):
-    _function.__annotations__ = dict.fromkeys([*_function.__code__.co_varnames[:1], "return"], pa.Array)
+    """The runs of each group that have repeated suffixes, with the bits of these suffixes."""
+    runs = groups.flatten()
+    group = np.repeat(np.arange(len(groups)), np.diff(groups.offsets.to_numpy()))
+    ids = runs.field("doc_id")
+    doc = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    paths = runs.field("paths")
+    sizes = np.diff(paths.offsets.to_numpy())
+    run = np.repeat(np.arange(len(runs)), sizes)
+    repeated = repeated_leaves(group[run], doc[run], paths.flatten().to_numpy())
+    bit = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    mask = np.bincount(run[repeated], weights=1 << bit[repeated], minlength=len(runs)).astype(np.int32)
+    found = mask > 0
+    kept = pa.array(found)
+    fields = {"doc_id": ids.filter(kept), "place": runs.field("place").filter(kept), "mask": pa.array(mask[found])}
+    offsets = np.r_[0, np.cumsum(np.bincount(group[found], minlength=len(groups)))].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
+_suffixes.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
+_subtrees.__annotations__ = {"groups": pa.Array, "return": pa.Array}
 
 
 def repeated_windows(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, place, mask): windows of ``docs`` whose words also start in a document of smaller id."""
-    contexts = F.arrow_udf(_contexts, _CONTEXT_TYPE)
+    suffixes = F.arrow_udf(_suffixes, "array<struct<anchor:bigint,n:bigint,place:bigint,paths:array<bigint>>>")
     placed = anchors.shared_places(docs, find_anchors)
-    runs = placed.select("doc_id", F.explode(contexts(F.col("text").cast("binary"), "places")).alias("r")).select("doc_id", "r.*")
-    subtrees = F.arrow_udf(_subtrees, _FOUND_TYPE.format(id=docs.schema["doc_id"].dataType.simpleString()))
-    group = F.collect_list(F.struct("doc_id", "place", "words"))
+    runs = placed.select("doc_id", F.explode(suffixes(F.col("text").cast("binary"), "places")).alias("r")).select("doc_id", "r.*")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    subtrees = F.arrow_udf(_subtrees, f"array<struct<doc_id:{kind},place:bigint,mask:int>>")
+    group = F.collect_list(F.struct("doc_id", "place", "paths"))
     small = runs.where(F.col("n") <= max_group).groupBy("anchor").agg(group.alias("g")).select(F.explode(subtrees("g")).alias("f"))
 
-    digests = F.arrow_udf(_digests, "array<binary>")
-    large = runs.where(F.col("n") > max_group).select("doc_id", "place", F.posexplode(digests("words")).alias("i", "window"))
-    owners = large.groupBy("window").agg(F.min("doc_id").alias("owner"))
-    later = large.join(owners, "window").where("doc_id > owner")
+    large = runs.where(F.col("n") > max_group).select("doc_id", "place", F.posexplode("paths").alias("i", "path"))
+    owners = large.groupBy("path").agg(F.min("doc_id").alias("owner"))
+    later = large.join(owners, "path").where("doc_id > owner")
     masks = later.groupBy("doc_id", "place").agg(F.bit_or(F.expr("shiftleft(1, i)")).alias("mask"))
     return small.select("f.*").unionByName(masks)
 
@@ -126,23 +132,21 @@ def repeated_windows(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
 def _without(texts: pa.Array, found: pa.Array) -> pa.Array:
     """(number of words, number removed, kept words) of each text."""
     out = []
-    for text, places in zip(texts, found):
+    runs, ends = found.flatten(), found.offsets.to_numpy() - found.offsets[0].as_py()
+    first, tagged, _, _ = anchors.unpack(runs.field("place").to_numpy())
+    masks = runs.field("mask").to_numpy()
+    for k, text in enumerate(texts):
         data = text.as_py() or b""
-        words, own = data.split(), None
-        gone = np.zeros(len(words) + 1, np.int32)
-        for place in places.as_py() or ():
-            first, tagged, _, _ = anchors.unpack(place["place"])
-            own = anchors.tag(data) if own is None else own
-            if tagged == own:
-                for i in range(place["mask"].bit_length()):
-                    if place["mask"] >> i & 1:
-                        gone[first + i] += 1
-                        gone[min(first + i + WINDOW_WORDS, len(words))] -= 1
-        if own is None:
-            out.append((len(words), 0, b" ".join(words)))
-            continue
-        keep = np.cumsum(gone[:-1]) == 0
-        kept = [word for word, stays in zip(words, keep.tolist()) if stays]
+        words = kept = data.split()
+        if ends[k] < ends[k + 1]:
+            own = np.arange(ends[k], ends[k + 1])
+            own = own[tagged[own] == anchors.tag(data)]
+            gone = np.zeros(len(words) + 1, np.int32)
+            for i in range(WINDOW_WORDS - PREFIX_WORDS + 1):
+                starts = first[own[masks[own] >> i & 1 == 1]] + i
+                np.add.at(gone, starts, 1)
+                np.add.at(gone, starts + WINDOW_WORDS, -1)
+            kept = [word for word, over in zip(words, np.cumsum(gone).tolist()) if not over]
         out.append((len(words), len(words) - len(kept), b" ".join(kept)))
     return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())]))
 
