@@ -10,14 +10,15 @@ once themselves.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breakline.llm.texts import per_text_lists
+from breakline.llm.texts import per_text_numbers
+from breakline.session import materialize
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _TAG_BITS, _SIZE_BITS = 14, 9
@@ -66,15 +67,30 @@ def unpack(place):
     return rest >> _TAG_BITS, rest & ((1 << _TAG_BITS) - 1), place >> _SIZE_BITS & size, place & size
 
 
-def shared_places(docs: DataFrame, find: Callable[[bytes], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``docs`` (doc_id, text) with ``places``: the runs of windows whose anchor occurs again.
+Runs = tuple[np.ndarray, np.ndarray]
 
-    ``find`` gives the anchors and packed places of a text. ``places`` holds
-    (anchor, n, place), n being the number of runs with that anchor.
+
+def shared_anchors(docs: DataFrame, find: Callable[[bytes], Runs]) -> tuple[DataFrame, DataFrame]:
+    """``docs`` (doc_id, text) with ``shared``, and the anchors that occur again.
+
+    ``find`` gives the anchors and packed places of a text. ``shared`` holds
+    the (anchor, n) of a document that occur n > 1 times in the corpus.
     """
-    fields = [("anchor", pa.int64()), ("place", pa.int64())]
-    found = per_text_lists(docs.sparkSession, find, fields, docs["text"])
-    runs = docs.where("doc_id is not null").select("doc_id", F.explode(found).alias("r")).select("doc_id", "r.anchor", "r.place")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    places = runs.join(again, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n", "place")).alias("places"))
-    return docs.join(places, "doc_id", "left")
+    found = per_text_numbers(docs.sparkSession, lambda data: find(data)[0], docs["text"])
+    runs = docs.where("doc_id is not null").select("doc_id", F.explode(found).alias("anchor"))
+    again = materialize(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = runs.join(again, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n")).alias("shared"))
+    return docs.join(shared, "doc_id", "left"), again
+
+
+def shared_runs(texts: pa.Array, shared: pa.Array, find: Callable[[bytes], Runs]) -> Iterator[tuple[bytes, Runs, np.ndarray]]:
+    """For each text its bytes, its runs of windows with a shared anchor, and how often each anchor occurs."""
+    known, ends = shared.flatten(), shared.offsets.to_numpy() - shared.offsets[0].as_py()
+    anchors, times = known.field("anchor").to_numpy(), known.field("n").to_numpy()
+    for k, text in enumerate(texts):
+        wanted, first = np.unique(anchors[ends[k] : ends[k + 1]], return_index=True)
+        data = (text.as_py() or b"") if len(wanted) else b""
+        found, places = find(data)
+        own = np.isin(found, wanted)
+        found, places = found[own], places[own]
+        yield data, (found, places), times[ends[k] : ends[k + 1]][first][np.searchsorted(wanted, found)]

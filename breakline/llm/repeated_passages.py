@@ -51,28 +51,22 @@ def find_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return grams[position].view(np.int64), anchors.pack(first, anchors.tag(data), 0, count)
 
 
-def _suffixes(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """The runs of each text with the paths of their suffixes."""
-    runs = places.flatten()
-    owner = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
-    first, tagged, _, count = anchors.unpack(runs.field("place").to_numpy())
-    paths, own = [np.empty(0, np.uint64)], np.zeros(len(runs), bool)
-    for k in np.unique(owner).tolist():
-        data = texts[k].as_py() or b""
-        mine = np.arange(*np.searchsorted(owner, [k, k + 1]))
-        mine = mine[tagged[mine] == anchors.tag(data)]
-        if len(mine):
-            own[mine] = True
-            every = _paths(data.split(), WINDOW_WORDS)
-            sizes = count[mine]
-            within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            paths.append(every[np.repeat(first[mine], sizes) + within])
-    kept = runs.filter(pa.array(own))
-    ends = np.r_[0, np.cumsum(count[own])].astype(np.int32)
-    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(paths).view(np.int64)))
-    fields = {name: kept.field(name) for name in ("anchor", "n", "place")} | {"paths": lists}
-    offsets = np.r_[0, np.cumsum(np.bincount(owner[own], minlength=len(places)))].astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+def _suffixes(texts: pa.Array, shared: pa.Array) -> pa.Array:
+    """The runs of each text whose prefix others share, with the paths of their suffixes."""
+    runs, paths, sizes, lengths = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [0]
+    for data, (anchor, place), n in anchors.shared_runs(texts, shared, find_anchors):
+        lengths.append(len(anchor))
+        if len(anchor):
+            first, _, _, count = anchors.unpack(place)
+            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            paths.append(_paths(data.split(), WINDOW_WORDS)[np.repeat(first, count) + within])
+            sizes.append(count)
+            runs.append((anchor, n, place))
+    columns = [np.concatenate(c) for c in zip(*runs)] if runs else [np.empty(0, np.int64)] * 3
+    ends = np.r_[0, np.cumsum(np.concatenate(sizes))].astype(np.int32)
+    lists = pa.ListArray.from_arrays(ends, np.concatenate(paths).view(np.int64))
+    rows = pa.StructArray.from_arrays([*map(pa.array, columns), lists], ["anchor", "n", "place", "paths"])
+    return pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), rows)
 
 
 def repeated_leaves(group: np.ndarray, doc: np.ndarray, path: np.ndarray) -> np.ndarray:
@@ -108,19 +102,21 @@ def _subtrees(groups: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
-_suffixes.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
+_suffixes.__annotations__ = {"texts": pa.Array, "shared": pa.Array, "return": pa.Array}
 _subtrees.__annotations__ = {"groups": pa.Array, "return": pa.Array}
 
 
 def repeated_windows(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, place, mask): windows of ``docs`` whose words also start in a document of smaller id."""
     suffixes = F.arrow_udf(_suffixes, "array<struct<anchor:bigint,n:bigint,place:bigint,paths:array<bigint>>>")
-    placed = anchors.shared_places(docs, find_anchors)
-    runs = placed.select("doc_id", F.explode(suffixes(F.col("text").cast("binary"), "places")).alias("r")).select("doc_id", "r.*")
+    placed, again = anchors.shared_anchors(docs, find_anchors)
+    runs = placed.select("doc_id", F.explode(suffixes(F.col("text").cast("binary"), "shared")).alias("r")).select("doc_id", "r.*")
     kind = docs.schema["doc_id"].dataType.simpleString()
     subtrees = F.arrow_udf(_subtrees, f"array<struct<doc_id:{kind},place:bigint,mask:int>>")
     group = F.collect_list(F.struct("doc_id", "place", "paths"))
     small = runs.where(F.col("n") <= max_group).groupBy("anchor").agg(group.alias("g")).select(F.explode(subtrees("g")).alias("f"))
+    if again.where(F.col("n") > max_group).isEmpty():
+        return small.select("f.*")
 
     large = runs.where(F.col("n") > max_group).select("doc_id", "place", F.posexplode("paths").alias("i", "path"))
     owners = large.groupBy("path").agg(F.min("doc_id").alias("owner"))

@@ -57,17 +57,15 @@ def find_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(values), np.concatenate(places)
 
 
-def _suffixes(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """Each run's suffix from the anchor on, and the bytes in front of the anchor."""
+def _suffixes(texts: pa.Array, shared: pa.Array) -> pa.Array:
+    """Each shared run's suffix from the anchor on, and the bytes in front of the anchor."""
     out = []
-    for text, runs in zip(texts, places):
-        data, runs = text.as_py() or b"", runs.as_py() or ()
-        own, found = anchors.tag(data) if runs else 0, []
-        for run in runs:
-            first, tagged, back, count = anchors.unpack(run["place"])
-            if tagged == own:
-                at = first + back
-                found.append((run["anchor"], run["n"], data[at : first + count - 1 + LENGTH], data[first:at], run["place"]))
+    for data, (anchor, place), n in anchors.shared_runs(texts, shared, find_anchors):
+        found = []
+        for value, times, packed in zip(anchor.tolist(), n.tolist(), place.tolist()):
+            first, _, back, count = anchors.unpack(packed)
+            at = first + back
+            found.append((value, times, data[at : first + count - 1 + LENGTH], data[first:at], packed))
         out.append(found)
     kinds = [("anchor", pa.int64()), ("n", pa.int64()), ("suffix", pa.binary()), ("front", pa.binary()), ("place", pa.int64())]
     return pa.array(out, pa.list_(pa.struct(kinds)))
@@ -163,19 +161,21 @@ def _windows(suffixes: pa.Array, fronts: pa.Array) -> pa.Array:
 
 
 _repeats.__annotations__ = {"groups": pa.Array, "return": pa.Array}
-_suffixes.__annotations__ = {"texts": pa.Array, "places": pa.Array, "return": pa.Array}
+_suffixes.__annotations__ = {"texts": pa.Array, "shared": pa.Array, "return": pa.Array}
 _windows.__annotations__ = {"suffixes": pa.Array, "fronts": pa.Array, "return": pa.Array}
 
 
 def repeated_strings(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, place, begin, end): strings of ``docs`` of which every 400 bytes start elsewhere too."""
     suffixes = F.arrow_udf(_suffixes, "array<struct<anchor:bigint,n:bigint,suffix:binary,front:binary,place:bigint>>")
-    placed = anchors.shared_places(docs, find_anchors)
-    runs = placed.select("doc_id", F.explode(suffixes(F.col("text").cast("binary"), "places")).alias("r")).select("doc_id", "r.*")
+    placed, again = anchors.shared_anchors(docs, find_anchors)
+    runs = placed.select("doc_id", F.explode(suffixes(F.col("text").cast("binary"), "shared")).alias("r")).select("doc_id", "r.*")
     kind = docs.schema["doc_id"].dataType.simpleString()
     repeats = F.arrow_udf(_repeats, f"array<struct<doc_id:{kind},place:bigint,begin:bigint,end:bigint>>")
     ordered = F.sort_array(F.collect_list(F.struct("suffix", "front", "doc_id", "place")))
     few = runs.where(F.col("n") <= max_group).groupBy("anchor").agg(ordered.alias("g")).select(F.explode(repeats("g")).alias("f"))
+    if again.where(F.col("n") > max_group).isEmpty():
+        return few.select("f.*")
 
     windows = F.arrow_udf(_windows, "array<binary>")
     many = runs.where(F.col("n") > max_group).select("doc_id", "place", F.posexplode(windows("suffix", "front")).alias("i", "window"))

@@ -41,19 +41,14 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def per_text_lists(
-    spark: SparkSession, fn: Callable[[bytes], tuple[np.ndarray, ...]], fields: list[tuple[str, pa.DataType]], text: Column
-) -> Column:
-    """Like ``per_text`` for functions that return one array per field: a list of structs, built without Python objects."""
+def per_text_numbers(spark: SparkSession, fn: Callable[[bytes], np.ndarray], text: Column) -> Column:
+    """Like ``per_text`` for functions that return an array of 64-bit numbers, built without Python objects."""
     ship_package(spark)
 
     def batch(texts: pa.Array) -> pa.Array:
         parts = [fn(t.as_py() or b"") for t in texts]
-        offsets = np.cumsum([0, *(len(part[0]) for part in parts)], dtype=np.int32)
-        columns = [
-            pa.array(np.concatenate([part[k] for part in parts]) if parts else [], kind) for k, (_, kind) in enumerate(fields)
-        ]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, [name for name, _ in fields]))
+        offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *parts]))
 
     batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(batch, from_arrow_type(pa.list_(pa.struct(fields))))(text.cast("binary"))
+    return F.arrow_udf(batch, "array<bigint>")(text.cast("binary"))
