@@ -12,9 +12,11 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -22,14 +24,15 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breakline.llm.texts import free_name, per_text, read_table
+from breakline.llm.texts import free_name, read_table
+from breakline.session import ship_package
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes 0 to 255 become the letters from U+0100 on.
 _LETTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-_CACHED_PARTS = 200_000
+_CACHED_PARTS = 300_000
 
 
 def _letters(data: bytes) -> str:
@@ -70,27 +73,25 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return unknown + b"".join(pieces) + trainer + normaliser
 
 
-class _Encoder:
-    def __init__(self, model: bytes, split: str):
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(split)
-        self.parts: dict[str, list[int]] = {}
+class _Parts(dict):
+    """The ids of each part of a text as 32-bit numbers, encoded when first asked for."""
 
-    def __call__(self, data: bytes) -> list[int]:
-        parts = self.split.findall(data.decode("utf-8", "replace"))
-        known = self.parts
-        if new := [part for part in set(parts) if part not in known]:
-            if len(known) > _CACHED_PARTS:
-                known.clear()
-                new = list(set(parts))
-            encoded = self.processor.encode([_letters(part.encode()) for part in new], num_threads=1)
-            known.update(zip(new, ([piece - 1 for piece in ids] for ids in encoded)))
-        return list(chain.from_iterable(map(known.__getitem__, parts)))
+    def __init__(self, model: bytes):
+        self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= _CACHED_PARTS:
+            self.clear()
+        ids = array("i", [piece - 1 for piece in self.encode(_letters(part.encode()))]).tobytes()
+        self[part] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
-def _encoder(model: bytes, split: str) -> _Encoder:
-    return _Encoder(model, split)
+def _encoder(model: bytes, split: str) -> Callable[[bytes], bytes]:
+    """A function from a text to its ids, kept by a Python worker from task to task."""
+    find, parts = regex.compile(split).findall, _Parts(model)
+    return lambda data: b"".join(map(parts.__getitem__, find(data.decode("utf-8", "replace"))))
 
 
 class BytePairs:
@@ -101,40 +102,40 @@ class BytePairs:
         self.tokens = read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         self.model, self.split = sentencepiece_model(self.tokens), split
 
-    def encode(self, spark: SparkSession, text: Column) -> Column:
-        """Token ids; a null or empty text has none."""
-        model, split = self.model, self.split
-
-        def ids(data: bytes) -> list[int]:
-            return _encoder(model, split)(data)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Lists of token ids; a null or empty text has none."""
+        ids = [_encoder(self.model, self.split)(text.as_py() or b"") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
 
-        return per_text(spark, ids, pa.list_(pa.int32()), text)
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        pieces = pa.array(self.tokens, pa.binary()).take(ids.flatten())
+        ends = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())].astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, pieces), b"")
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for."""
-        tokens = self.tokens
+    def round_trip(self, spark: SparkSession, text: Column) -> Column:
+        """Token ids of a text column and the bytes they decode to: struct<ids, decoded>."""
+        ship_package(spark)
 
-        def join(lists: pa.Array) -> pa.Array:
-            pieces = pa.array(tokens, pa.binary()).take(lists.flatten())
-            sizes = pc.fill_null(pc.list_value_length(lists), 0)
-            ends = pc.cumulative_sum(sizes).cast(pa.int32())
-            offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends])
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self.encode(texts)
+            return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-        join.__annotations__ = {"lists": pa.Array, "return": pa.Array}
-        return F.arrow_udf(join, "binary")(ids)
+        both.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+        return F.arrow_udf(both, "struct<ids:array<int>,decoded:binary>")(text.cast("binary"))
 
 
 def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded bytes."""
     pairs = BytePairs()
     docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", pairs.encode(spark, docs["text"]).alias("ids"))
+    encoded = docs.select("doc_id", pairs.round_trip(spark, docs["text"]).alias("t")).select("doc_id", "t.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pairs.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -144,7 +145,7 @@ def encode_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     ``exact`` tells whether the ids decode to the very text.
     """
     pairs = BytePairs()
-    ids, exact = free_name(docs, "token_ids"), free_name(docs, "exact")
-    encoded = docs.withColumn(ids, pairs.encode(spark, docs["text"]))
-    same = pairs.decode(F.col(ids)) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.withColumn(exact, same).drop("text")
+    ids, exact, both = free_name(docs, "token_ids"), free_name(docs, "exact"), free_name(docs, "both")
+    encoded = docs.withColumn(both, pairs.round_trip(spark, docs["text"]))
+    same = F.col(both)["decoded"] == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.withColumns({ids: F.col(both)["ids"], exact: same}).drop("text", both)
