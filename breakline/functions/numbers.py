@@ -33,8 +33,8 @@ def fixed2_half_up(x: Column) -> Column:
     2.675, not 2.67499...), then rounded. A negative value keeps its minus
     sign even when it rounds to zero. Null gives null.
     """
-    magnitude = F.round(F.abs(x).try_cast("decimal(38,16)"), 2)
-    # Beyond about 1e22 the decimal cannot hold the value; such numbers have
+    magnitude = F.round(F.abs(x).cast("string").try_cast("decimal(38,20)"), 2)
+    # Beyond about 1e18 the decimal cannot hold the value; such numbers have
     # no fraction left to round, so plain fixed formatting is exact.
     text = F.coalesce(magnitude.cast("decimal(38,2)").cast("string"), F.format_string("%.2f", F.abs(x)))
     negative = F.startswith(x.cast("string"), F.lit("-"))

@@ -2,68 +2,39 @@
 
 "What had been seen before this message?" is a running maximum over all
 messages in publish order. A window without a partition would put every
-message in one task, so the order is cut into ranges at sampled quantiles:
-each range is scanned in its own task, and a tiny table of per-range maxima
-(one row per range, broadcast) carries what earlier ranges saw.
+message in one task, so messages are first reduced to one maximum per minute:
+the running maximum over minutes is bounded by the calendar, and only within
+its own minute is a message compared with others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakline.functions.dates import wall_date
 
-DEFAULT_RANGES = 64
-MAX_RANGES = 256
 
-
-def _range_index(x: Column, bounds: list[int]) -> Column:
-    """Index of the range of ``x`` among sorted ``bounds`` (binary search tree)."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x < F.lit(bounds[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
-
-    return node(0, len(bounds))
-
-
-def running_max_before(
-    df: DataFrame, order_ts: str, value: str, out: str, ranges: int | None = None
-) -> DataFrame:
+def running_max_before(df: DataFrame, order_ts: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the max of ``value`` over rows with a strictly smaller ``order_ts``.
 
     Rows with equal ``order_ts`` do not see each other. Null when no earlier
     row has a value.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES)))
-    ranges = max(1, min(MAX_RANGES, ranges))
-    key = F.unix_micros(F.col(order_ts))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = []
-    if probs:
-        sampled = df.select(key.alias("_k")).approxQuantile("_k", probs, 1.0 / (4 * ranges))
-        bounds = sorted({int(b) for b in sampled})
-    keyed = df.withColumn("_k", key).withColumn("_r", _range_index(F.col("_k"), bounds))
-
-    per_range = keyed.groupBy("_r").agg(F.max(value).alias("_range_max"))
-    before = per_range.select(
-        "_r", F.max("_range_max").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior")
-    )
-    inside = Window.partitionBy("_r").orderBy("_k").rangeBetween(Window.unboundedPreceding, -1)
+    keyed = df.withColumn("_k", F.unix_micros(F.col(order_ts))).withColumn("_minute", F.date_trunc("minute", order_ts))
+    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = keyed.groupBy("_minute").agg(F.max(value).alias("_max"))
+    before = minutes.select("_minute", F.max("_max").over(earlier).alias("_prior"))
+    inside = Window.partitionBy("_minute").orderBy("_k").rangeBetween(Window.unboundedPreceding, -1)
     return (
         keyed.withColumn("_inside", F.max(value).over(inside))
-        .join(F.broadcast(before), on="_r", how="left")
+        .join(before, on="_minute", how="left")
         .withColumn(out, F.greatest("_prior", "_inside"))
-        .drop("_r", "_k", "_inside", "_prior")
+        .drop("_minute", "_k", "_inside", "_prior")
     )
 
 
-def late_bar_audit(decoded: DataFrame, ranges: int | None = None) -> DataFrame:
+def late_bar_audit(decoded: DataFrame) -> DataFrame:
     """Valid messages whose bar day is before a day already seen.
 
     ``seen_day`` is the latest bar day among messages (of any topic)
@@ -71,7 +42,7 @@ def late_bar_audit(decoded: DataFrame, ranges: int | None = None) -> DataFrame:
     window would refuse.
     """
     with_day = decoded.withColumn("_day", wall_date("datetime"))
-    seen = running_max_before(with_day, "published_at", "_day", "seen_day", ranges)
+    seen = running_max_before(with_day, "published_at", "_day", "seen_day")
     return seen.where(F.col("_day") < F.col("seen_day")).select(
         "topic", "msg_partition", "msg_offset", "ticker", "datetime", "published_at", "seen_day"
     )

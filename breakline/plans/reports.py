@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breakline.operators import reports as R
 from breakline.plans.scoring import SCORED_CTES, detect_breakouts
+from breakline.plans.tables import read_table
 from breakline.session import materialize
 
 # "Today" for reports that fall back to the current date.
@@ -131,7 +132,8 @@ DASHBOARD_TICKER_HISTORY_SQL = (
 
 
 def list_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.list_tickers(detect_breakouts(spark, tables_dir))
+    """Every ticker with a bar has a scored day, so the bars' ticker column is all it takes."""
+    return R.list_tickers(read_table(spark, tables_dir, "minute_bars"))
 
 
 def ticker_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,19 +78,22 @@ def refresh_breakouts(spark: SparkSession, breakouts: str, new_daily: DataFrame,
     """Score new daily rows from the stored history and merge them in.
 
     For each ticker with new days, its last ``mean_rows - 1`` stored rows
-    before its first new day seed the frames; stored rows are never
-    rescored. A ticker without stored rows starts its frames fresh.
+    before its first new day and all stored rows since then fill the frames,
+    so a late day is scored as in a full run. Only the new days are written;
+    stored days keep the scores they had. A ticker without stored rows starts
+    its frames fresh.
     """
+    keys = ["ticker", "datetime"]
     firsts = new_daily.groupBy("ticker").agg(F.min("datetime").alias("_first"))
-    stored = read_breakouts(spark, breakouts).select(*DAILY_COLUMNS)
-    recent = Window.partitionBy("ticker").orderBy(F.col("datetime").desc())
+    stored = read_breakouts(spark, breakouts).select(*DAILY_COLUMNS).join(new_daily.select(*keys), on=keys, how="left_anti")
+    before = F.col("datetime") < F.col("_first")
+    recent = Window.partitionBy("ticker", before).orderBy(F.col("datetime").desc())
     history = (
         stored.join(firsts, on="ticker", how="inner")
-        .where(F.col("datetime") < F.col("_first"))
         .withColumn("_rank", F.row_number().over(recent))
-        .where(F.col("_rank") < mean_rows)
+        .where(~before | (F.col("_rank") < mean_rows))
         .select(*DAILY_COLUMNS)
     )
     scored = S.detect_breakouts(history.unionByName(new_daily.select(*DAILY_COLUMNS)))
-    new_scored = scored.join(firsts, on="ticker", how="inner").where(F.col("datetime") >= F.col("_first")).drop("_first")
+    new_scored = scored.join(new_daily.select(*keys), on=keys, how="left_semi")
     upsert_breakouts(spark, breakouts, new_scored)

@@ -89,7 +89,7 @@ VENDOR_BAR = T.StructType(
         T.StructField("h", T.DoubleType()),
         T.StructField("l", T.DoubleType()),
         T.StructField("c", T.DoubleType()),
-        T.StructField("v", T.LongType()),
+        T.StructField("v", T.DoubleType()),
     ]
 )
 

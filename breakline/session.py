@@ -8,6 +8,7 @@ choose a folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,7 +24,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Falls back to the context's checkpoint folder, and only if neither is set
-    creates a local folder and registers it as the checkpoint folder.
+    creates a local folder and registers it as the checkpoint folder. On a
+    cluster that folder would be another one on every machine, so there the
+    setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -31,6 +34,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="breakline-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -4,8 +4,8 @@ A message is valid when its text is a JSON object with a non-empty
 ``ticker`` string, a ``datetime`` text ``yyyy-MM-dd HH:mm:ss`` with an
 optional fraction of 1 to 6 digits, prices that are numbers (or absent or
 null), and a ``volume`` that is absent, null or a whole number (decimal and
-exponent spellings such as ``1.149700E4`` are accepted). Extra fields are
-ignored. Everything else goes to the quarantine table, so the valid and the
+exponent spellings such as ``1.149700E4`` are accepted) that fits 64 bits.
+Extra fields are ignored. Everything else goes to the quarantine table, so the valid and the
 quarantined rows together cover every message exactly once.
 """
 
@@ -13,42 +13,62 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from breakline.functions.text import topic_of
 from breakline.operators.bars import latest_by
-from breakline.schemas import BAR_MESSAGE
 
-_CORRUPT = "_corrupt_record"
-_MESSAGE_WITH_CORRUPT = T.StructType(BAR_MESSAGE.fields + [T.StructField(_CORRUPT, T.StringType())])
-_JSON_OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
 _DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 POSITION_COLUMNS = ["topic", "msg_partition", "msg_offset", "published_at"]
 
 
-def _parsed(value: str = "value") -> Column:
-    return F.from_json(value, _MESSAGE_WITH_CORRUPT, _JSON_OPTS)
+_NUMBERS = ["openv", "highv", "lowv", "closev", "volume"]
+_NUMBER_OR_NULL = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT|VOID)"
+
+
+def one_json_value(text: str) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it, which the parser alone does not check."""
+    return F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1
+
+
+def _fields() -> Column:
+    """Each field of a parsed message with the JSON type it was written in."""
+    names = ["ticker", "description", "datetime", *_NUMBERS]
+    return F.struct(*[F.try_variant_get("_v", f"$.{name}", "variant").alias(name) for name in names])
 
 
 def with_decoded(messages: DataFrame) -> DataFrame:
-    """Add ``_m`` (parsed fields), ``_t`` (bar time) and ``_valid``."""
+    """Add ``_m`` (typed fields), ``_t`` (bar time) and ``_valid``.
+
+    ``explode`` of one value keeps Spark from parsing the text again for
+    every field that a later step asks for.
+    """
+    parsed = F.explode(F.array(F.when(one_json_value("value"), F.try_parse_json("value"))))
+    raw = messages.select("*", parsed.alias("_v"))
+    typed = F.struct(
+        *[F.schema_of_variant(F.col(f"_f.{c}")).alias(f"{c}_type") for c in ["ticker", "datetime", *_NUMBERS]],
+        *[F.try_variant_get(f"_f.{c}", "$", "string").alias(c) for c in ["ticker", "description", "datetime"]],
+        *[F.try_variant_get(f"_f.{c}", "$", "double").alias(c) for c in _NUMBERS],
+        F.try_variant_get("_f.volume", "$", "bigint").alias("units"),
+    )
     m = F.col("_m")
-    t = m["datetime"].try_cast("timestamp")
-    volume = m["volume"]
     valid = (
-        m.isNotNull()
-        & m[_CORRUPT].isNull()
-        & m["ticker"].isNotNull()
+        F.col("_v").isNotNull()
+        & (m["ticker_type"] == "STRING")
         & (F.length(m["ticker"]) > 0)
+        & (m["datetime_type"] == "STRING")
         & m["datetime"].rlike(_DATETIME_TEXT)
         & F.col("_t").isNotNull()
-        & (volume.isNull() | ((volume % 1) == 0))
+        & (m["volume"].isNull() | ((m["volume"] % 1 == 0) & m["units"].isNotNull()))
     )
+    for c in _NUMBERS:
+        valid = valid & F.coalesce(m[f"{c}_type"].rlike(_NUMBER_OR_NULL), F.lit(True))
     return (
-        messages.withColumn("_m", _parsed())
-        .withColumn("_t", t)
+        raw.withColumn("_f", _fields())
+        .select("*", F.explode(F.array(typed)).alias("_m"))
+        .withColumn("_t", m["datetime"].try_cast("timestamp"))
         .withColumn("_valid", F.coalesce(valid, F.lit(False)))
+        .drop("_v", "_f")
     )
 
 
@@ -62,7 +82,7 @@ def typed_bar_columns() -> list[Column]:
         m["highv"].alias("highv"),
         m["lowv"].alias("lowv"),
         m["closev"].alias("closev"),
-        m["volume"].cast("long").alias("volume"),
+        m["units"].alias("volume"),
     ]
 
 

@@ -2,20 +2,20 @@
 
 A keyed table is a Parquet folder partitioned by a coarse date column. An
 upsert touches only the partitions that the batch falls in: it reads those
-partitions (pruned at planning time), lets the batch win on each key, and
-swaps the merged partitions in with a dynamic partition overwrite.
-Re-running the same upsert gives the same table, so a micro-batch or job
+partitions (pruned at planning time), lets the batch win on each key, writes
+the merged partitions to a staging folder inside the table and swaps them in
+with a dynamic partition overwrite. A run that dies during the swap leaves a
+complete staging folder, from which the next upsert repeats it. Re-running the same upsert gives the same table, so a micro-batch or job
 that is retried after a lost executor or driver leaves no duplicate keys.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-
-# Upper bound on the partitions one upsert may touch (about 27 years of days).
-MAX_TOUCHED_PARTITIONS = 10_000
+from pyspark.sql.types import StructType
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -77,17 +77,13 @@ def upsert(
             partition_col
         ).parquet(path)
         return
-    # Partition values of the batch: one per calendar day or month it spans,
-    # so the list is bounded by the calendar, and the filter prunes the
-    # table to those partitions at planning time.
-    batch = batch.persist()
+    finish_swaps(spark, path)
+    # Partition values of the batch: one per hour, day or month it spans, so
+    # the list is bounded by the calendar, and the filter prunes the table to
+    # those partitions at planning time.
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
-        batch.unpersist()
         return
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        batch.unpersist()
-        raise ValueError(f"batch spans {len(touched)} partitions; split it into smaller batches")
     existing = (
         spark.read.schema(batch.schema)
         .parquet(path)
@@ -101,16 +97,42 @@ def upsert(
         columns,
         partition_col,
     )
-    # Dynamic partition overwrite writes the merged partitions to Spark's own
-    # staging folder and swaps them in at job commit; the stored files read
-    # above stay in place until then, so a retried task still sees them.
+    stage = f"{path.rstrip('/')}/{_STAGE}{uuid.uuid4().hex[:12]}"
+    merged.write.partitionBy(partition_col).parquet(stage)
+    _swap_in(spark, stage, path, batch.schema, partition_col)
+    remove_own_folder(spark, stage)
+
+
+_STAGE = "_merge-"
+_APPLIED = "_APPLIED"
+
+
+def _swap_in(spark: SparkSession, stage: str, path: str, schema: StructType, partition_col: str) -> None:
+    """Replace the table's partitions by those of a complete staging folder."""
+    merged = spark.read.schema(schema).parquet(stage)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    batch.unpersist()
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Repeat swaps that an earlier run staged completely but may not have finished.
+
+    Staging folders of other runs are marked as applied, not deleted.
+    """
+    fs, table = hadoop_path(spark, path)
+    for status in fs.listStatus(table):
+        folder = status.getPath()
+        if not folder.getName().startswith(_STAGE):
+            continue
+        complete, applied = (hadoop_path(spark, f"{folder}/{name}")[1] for name in ("_SUCCESS", _APPLIED))
+        if fs.exists(complete) and not fs.exists(applied):
+            staged = spark.read.parquet(str(folder))
+            _swap_in(spark, str(folder), path, staged.schema, staged.columns[-1])
+            fs.create(applied).close()
 
 
 def _latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str], partition_col: str) -> DataFrame:

@@ -9,7 +9,7 @@ by Spark; ``start_late_drop_audit`` counts them per ticker and day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,34 +25,27 @@ def with_event_time(bars: DataFrame, delay: str = "0 seconds") -> DataFrame:
     return bars.withWatermark("datetime", delay)
 
 
-def _version_order(first: bool) -> Column:
-    """Bar order inside a day; repeated keys resolve to the latest version."""
-    sign = -1 if first else 1
-    return F.struct(
-        F.col("datetime"),
-        F.unix_micros("published_at") * F.lit(sign),
-        F.col("msg_partition") * F.lit(sign),
-        F.col("msg_offset") * F.lit(sign),
-    )
-
-
 def stream_daily_ohlcv(bars: DataFrame) -> DataFrame:
     """Daily OHLCV per ticker over a watermarked bar stream.
 
-    The same rules as the batch roll-up: first non-null open, last non-null
-    close, high, low, summed volume, ``o_to_c``. Within a day, repeated bar
-    keys are ordered by publication so the latest version is taken for open
-    and close.
+    The same rules as the batch roll-up. A first aggregate keeps the latest
+    published version of each bar, so a bar that is sent again or corrected
+    counts once; the second rolls the bars up: first non-null open, last
+    non-null close, high, low, summed volume, ``o_to_c``.
     """
-    t_open = F.when(F.col("openv").isNotNull(), _version_order(first=True))
-    t_close = F.when(F.col("closev").isNotNull(), _version_order(first=False))
+    version = F.struct("published_at", "msg_partition", "msg_offset")
+    latest = (
+        bars.groupBy("ticker", F.unix_micros("datetime").alias("t"), F.window("datetime", DAY).alias("w"))
+        .agg(F.max_by(F.struct("openv", "highv", "lowv", "closev", "volume"), version).alias("b"))
+        .select("ticker", "t", F.window_time("w").alias("day_time"), "b.*")
+    )
     return (
-        bars.groupBy("ticker", F.window("datetime", DAY).alias("w"))
+        latest.groupBy("ticker", F.window("day_time", DAY).alias("w"))
         .agg(
-            F.min_by("openv", t_open).alias("openv"),
+            F.min_by("openv", F.when(F.col("openv").isNotNull(), F.col("t"))).alias("openv"),
             F.max("highv").alias("highv"),
             F.min("lowv").alias("lowv"),
-            F.max_by("closev", t_close).alias("closev"),
+            F.max_by("closev", F.when(F.col("closev").isNotNull(), F.col("t"))).alias("closev"),
             F.sum("volume").alias("volume"),
         )
         .select(
@@ -87,7 +80,7 @@ def start_daily(
 ) -> StreamingQuery:
     """Merged bar stream -> daily table (Parquet file sink, append mode).
 
-    The window state holds one row per ticker and open day;
+    The state holds one row per ticker and bar of the open days;
     ``state_partitions`` sizes its store (read at the first start and kept
     in the checkpoint).
     """

@@ -40,7 +40,7 @@ def test_daily_window_and_late_drops(spark, tmp_path):
     _write_batches(spark, merged)
     window = D.start_daily(spark, merged, str(tmp_path / "daily"), str(tmp_path / "ck1"), files_per_batch=1)
     run_to_end([window])
-    refused = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in window.recentProgress if p["stateOperators"])
+    refused = sum(op["numRowsDroppedByWatermark"] for p in window.recentProgress for op in p["stateOperators"])
     assert refused == 1
     days = {(r.ticker, r.datetime.day): r for r in D.read_daily(spark, str(tmp_path / "daily")).collect()}
     assert {k: r.volume for k, r in days.items()} == {("A", 1): 1, ("B", 1): 11, ("A", 2): 22}

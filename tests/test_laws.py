@@ -121,7 +121,7 @@ def test_encode_then_decode_round_trip(spark):
 def test_running_max_before_matches_brute_force(spark):
     rows = [(i, T0 + dt.timedelta(seconds=(i * 7) % 13), (i * 5) % 11) for i in range(200)]
     df = spark.createDataFrame(rows, "id int, ts timestamp, v int")
-    got = {r.id: r.seen for r in audits.running_max_before(df, "ts", "v", "seen", ranges=5).collect()}
+    got = {r.id: r.seen for r in audits.running_max_before(df, "ts", "v", "seen").collect()}
     for i, ts, _ in rows:
         earlier = [v for _, t, v in rows if t < ts]
         assert got[i] == (max(earlier) if earlier else None)
