@@ -77,7 +77,7 @@ def log_ratios(counts: dict[tuple[bool, bytes], int]) -> dict[bytes, float]:
         totals = {label: sum(counts.get((label, a + b), 0) for b in alphabet) for label in (True, False)}
         for b in alphabet:
             # Random strings differ in alphabet only, so their model leans more on the equal chance.
-            random = (counts.get((True, a + b), 0) + 1.0) / (totals[True] + len(alphabet))
+            random = (counts.get((True, a + b), 0) + 10.0) / (totals[True] + 10.0 * len(alphabet))
             ordinary = (counts.get((False, a + b), 0) + 0.1) / (totals[False] + 0.1 * len(alphabet))
             ratios[a + b] = math.log(random / ordinary)
     return ratios
