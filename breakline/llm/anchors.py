@@ -94,3 +94,16 @@ def shared_runs(texts: pa.Array, shared: pa.Array, find: Callable[[bytes], Runs]
         own = np.isin(found, wanted)
         found, places = found[own], places[own]
         yield data, (found, places), times[ends[k] : ends[k + 1]][first][np.searchsorted(wanted, found)]
+
+
+def sized(placed: DataFrame, condition: str) -> DataFrame:
+    """``placed`` with only those shared anchors whose number ``n`` fulfils ``condition``."""
+    return placed.withColumn("shared", F.expr(f"filter(shared, s -> s.n {condition})"))
+
+
+def sealed(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, which keeps filters on them from reaching the scan of the texts.
+
+    All branches then read the texts through one plan, and Spark shuffles them once.
+    """
+    return rows.select(F.explode(F.array(F.struct("*"))).alias("r")).select("r.*")

@@ -166,7 +166,7 @@ def _marked(kind: str, mark: str) -> Column:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with personal data generalised to its kind and revealing terms removed."""
+    """(doc_id, text) with personal data generalised to its kind and revealing terms removed; a null text stays null."""
     marked = [
         _marked(kind, mark) for kind, mark in [*((kind, f"[{kind}]") for kind in KINDS), ("term", "[...]")]
     ]

@@ -28,7 +28,7 @@ from breakline.llm.texts import read_table
 WINDOW_WORDS = 13
 PREFIX_WORDS = 4
 #: Suffix runs above which a prefix is lengthened.
-MAX_GROUP = 20_000
+MAX_GROUP = 100_000
 
 
 def _paths(words: list[bytes], depth: int) -> np.ndarray:
@@ -110,17 +110,21 @@ def repeated_windows(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, place, mask): windows of ``docs`` whose words also start in a document of smaller id."""
     suffixes = F.arrow_udf(_suffixes, "array<struct<anchor:bigint,n:bigint,place:bigint,paths:array<bigint>>>")
     placed, again = anchors.shared_anchors(docs, find_anchors)
-    runs = placed.select("doc_id", F.explode(suffixes(F.col("text").cast("binary"), "shared")).alias("r")).select("doc_id", "r.*")
+
+    def runs(sizes: str) -> DataFrame:
+        found = suffixes(F.col("text").cast("binary"), "shared")
+        return anchors.sized(placed, sizes).select("doc_id", F.explode(found).alias("r")).select("doc_id", "r.*")
+
     kind = docs.schema["doc_id"].dataType.simpleString()
     subtrees = F.arrow_udf(_subtrees, f"array<struct<doc_id:{kind},place:bigint,mask:int>>")
     group = F.collect_list(F.struct("doc_id", "place", "paths"))
-    small = runs.where(F.col("n") <= max_group).groupBy("anchor").agg(group.alias("g")).select(F.explode(subtrees("g")).alias("f"))
+    small = runs(f"<= {max_group}").groupBy("anchor").agg(group.alias("g")).select(F.explode(subtrees("g")).alias("f"))
     if again.where(F.col("n") > max_group).isEmpty():
         return small.select("f.*")
 
-    large = runs.where(F.col("n") > max_group).select("doc_id", "place", F.posexplode("paths").alias("i", "path"))
+    large = runs(f"> {max_group}").select("doc_id", "place", F.posexplode("paths").alias("i", "path"))
     owners = large.groupBy("path").agg(F.min("doc_id").alias("owner"))
-    later = large.join(owners, "path").where("doc_id > owner")
+    later = anchors.sealed(large.join(owners, "path")).where("doc_id > owner")
     masks = later.groupBy("doc_id", "place").agg(F.bit_or(F.expr("shiftleft(1, i)")).alias("mask"))
     return small.select("f.*").unionByName(masks)
 

@@ -169,19 +169,23 @@ def repeated_strings(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, place, begin, end): strings of ``docs`` of which every 400 bytes start elsewhere too."""
     suffixes = F.arrow_udf(_suffixes, "array<struct<anchor:bigint,n:bigint,suffix:binary,front:binary,place:bigint>>")
     placed, again = anchors.shared_anchors(docs, find_anchors)
-    runs = placed.select("doc_id", F.explode(suffixes(F.col("text").cast("binary"), "shared")).alias("r")).select("doc_id", "r.*")
+
+    def runs(sizes: str) -> DataFrame:
+        found = suffixes(F.col("text").cast("binary"), "shared")
+        return anchors.sized(placed, sizes).select("doc_id", F.explode(found).alias("r")).select("doc_id", "r.*")
+
     kind = docs.schema["doc_id"].dataType.simpleString()
     repeats = F.arrow_udf(_repeats, f"array<struct<doc_id:{kind},place:bigint,begin:bigint,end:bigint>>")
     ordered = F.sort_array(F.collect_list(F.struct("suffix", "front", "doc_id", "place")))
-    few = runs.where(F.col("n") <= max_group).groupBy("anchor").agg(ordered.alias("g")).select(F.explode(repeats("g")).alias("f"))
+    few = runs(f"<= {max_group}").groupBy("anchor").agg(ordered.alias("g")).select(F.explode(repeats("g")).alias("f"))
     if again.where(F.col("n") > max_group).isEmpty():
         return few.select("f.*")
 
     windows = F.arrow_udf(_windows, "array<binary>")
-    many = runs.where(F.col("n") > max_group).select("doc_id", "place", F.posexplode(windows("suffix", "front")).alias("i", "window"))
+    many = runs(f"> {max_group}").select("doc_id", "place", F.posexplode(windows("suffix", "front")).alias("i", "window"))
     again = many.groupBy("window").agg(F.count("*").alias("times")).where("times > 1")
     begin = F.shiftright("place", 32) + F.col("i")
-    counted = many.join(again, "window").select("doc_id", "place", begin.alias("begin"), (begin + LENGTH).alias("end"))
+    counted = anchors.sealed(many.join(again, "window")).select("doc_id", "place", begin.alias("begin"), (begin + LENGTH).alias("end"))
     return few.select("f.*").unionByName(counted)
 
 
