@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Bytes 0 to 255 become the letters from U+0100 on.
 _LETTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-_CACHED_PARTS = 300_000
+_CACHED_PARTS = 100_000
 
 
 def _letters(data: bytes) -> str:

@@ -194,6 +194,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     but for equal texts.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("keep_id"))
-    kept = docs.join(first.distinct(), docs["doc_id"].eqNullSafe(F.col("keep_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = materialize(chosen.groupBy(F.col("doc_id").alias("keep_id")).agg(F.count("*").alias("n")))
+
+    def rows(condition: str) -> DataFrame:
+        return docs.join(ids.where(condition), docs["doc_id"].eqNullSafe(F.col("keep_id")), "left_semi")
+
+    # Only ids that repeat need their texts compared.
+    if ids.where("n > 1").isEmpty():
+        return rows("n = 1")
+    return rows("n = 1").unionByName(rows("n > 1").dropDuplicates(["doc_id", "text"]))
