@@ -1,6 +1,8 @@
 """Command line: run a batch job, or start the ingestion or aggregation stream.
 
     python -m breakline job detect_breakouts --tables /data/market --out /data/out/scored
+    python -m breakline job backfill_history --tables /data/market --out /data/out/history \\
+        --set as_of=2025-02-01 --set files=/data/history
     python -m breakline ingest --root /data/live --message-dir /data/topics
     python -m breakline ingest --root /data/live --kafka broker:9092 --topics '.*'
     python -m breakline aggregate --root /data/live
@@ -13,6 +15,7 @@ resumed without the other. ``--once`` processes what is available and stops.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -35,7 +38,7 @@ def batch_jobs() -> dict:
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != mod.__name__:
                 continue
             code = getattr(fn, "__code__", None)
-            if code is not None and code.co_varnames[: code.co_argcount] == ("spark", "tables_dir"):
+            if code is not None and code.co_varnames[:2] == ("spark", "tables_dir"):
                 jobs[name] = fn
     return jobs
 
@@ -59,6 +62,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     job.add_argument("--tables", required=True, help="folder of input Parquet tables")
     job.add_argument("--out", required=True, help="where to write the result")
     job.add_argument("--format", default="parquet")
+    job.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as as_of=2025-02-01"
+    )
 
     ing = sub.add_parser("ingest", help="bar topics -> merged bar stream, quarantine and intraday table")
     ing.add_argument("--root", required=True)
@@ -83,7 +89,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         jobs = batch_jobs()
         if args.name not in jobs:
             parser.error(f"unknown job {args.name}; known: {', '.join(sorted(jobs))}")
-        jobs[args.name](spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+        options = dict(pair.split("=", 1) for pair in args.set)
+        unknown = options.keys() - inspect.signature(jobs[args.name]).parameters.keys()
+        if unknown:
+            parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+        jobs[args.name](spark, args.tables, **options).write.mode("overwrite").format(args.format).save(args.out)
         return 0
 
     if args.command == "ingest":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from breakline.functions.dates import day_bounds_epoch, wall_date
 from breakline.operators.bars import latest_by
+from breakline.schemas import BAR_VALUE_COLUMNS
 from breakline.sources.vendor import OK, RETRY, ERROR, page_bars, with_outcome
 
 
@@ -140,6 +141,28 @@ def extend_history(watchlist: DataFrame, archive: DataFrame, fresh: DataFrame, p
     )
 
 
+def reconcile_history(history: DataFrame, table: DataFrame) -> DataFrame:
+    """Per ticker and day of ``history``: its bars, those ``table`` lacks and those it holds with other values.
+
+    Both sides have one row per ``(ticker, datetime)``. A null equals only a
+    null. Bars that only the table has count nowhere.
+    """
+    held = table.select("ticker", "datetime", F.struct(*BAR_VALUE_COLUMNS).alias("_held"))
+    same = F.lit(True)
+    for name in BAR_VALUE_COLUMNS:
+        same = same & F.col(name).eqNullSafe(F.col(f"_held.{name}"))
+    missing = F.col("_held").isNull()
+    return (
+        history.join(held, on=["ticker", "datetime"], how="left")
+        .groupBy("ticker", wall_date("datetime").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_history"),
+            F.count_if(missing).alias("n_missing"),
+            F.count_if(~missing & ~same).alias("n_different"),
+        )
+    )
+
+
 def missing_weekdays(daily: DataFrame) -> DataFrame:
     """Weekdays inside each ticker's span of daily rows that have no row.
 

@@ -54,7 +54,7 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def daily_ohlcv(bars: DataFrame, swap_high_low: bool = False) -> DataFrame:
+def daily_ohlcv(bars: DataFrame, swap_high_low: bool = False, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """Roll bars (one per ticker and time) into one row per ticker and day.
 
     ``datetime`` is the day at 00:00. Open is the earliest non-null open,
@@ -62,11 +62,12 @@ def daily_ohlcv(bars: DataFrame, swap_high_low: bool = False) -> DataFrame:
     low, volume the sum; nulls are skipped and a column is null only when the
     day has no value for it. ``o_to_c = closev - openv``. A day without bars
     has no row. With ``swap_high_low`` the high and low columns trade places,
-    the layout of older stored tables.
+    the layout of older stored tables. ``keys`` are the columns that make a
+    series of bars, the ticker and, for instance, a version.
     """
     t = F.col("datetime")
     daily = (
-        bars.groupBy("ticker", day_start("datetime").alias("datetime_day"))
+        bars.groupBy(*keys, day_start("datetime").alias("datetime_day"))
         .agg(
             F.min_by("openv", F.when(F.col("openv").isNotNull(), t)).alias("openv"),
             F.max("highv").alias("highv"),
@@ -78,7 +79,7 @@ def daily_ohlcv(bars: DataFrame, swap_high_low: bool = False) -> DataFrame:
     )
     high, low = ("lowv", "highv") if swap_high_low else ("highv", "lowv")
     return daily.select(
-        "ticker",
+        *keys,
         "datetime",
         "openv",
         F.col(high).alias("highv"),

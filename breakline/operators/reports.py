@@ -198,6 +198,29 @@ def breakout_context(scored: DataFrame, days: int = CONTEXT_DAYS) -> DataFrame:
     return around_anchors(scored, anchors, days).select("ticker", "anchor", *SCORED_COLUMNS[1:])
 
 
+def breakout_follow_through(scored: DataFrame, days: int = CONTEXT_DAYS) -> DataFrame:
+    """Mean price change on each day around a breakout, beside the same for all days.
+
+    Every scored day with a close is an anchor and is compared with its
+    ticker's days up to ``days`` before and after it, by an equi-join on
+    ``(ticker, date)``. Days without a close, or with a close of zero, are
+    left out. Give a stored or materialized ``scored``: it is read twice.
+    """
+    priced = scored.where(F.col("closev") != 0).select("ticker", wall_date("datetime").alias("_day"), "closev", "breakout")
+    offsets = F.explode(F.sequence(F.lit(-days), F.lit(days)))
+    anchors = priced.select("ticker", "_day", F.col("closev").alias("_base"), "breakout", offsets.alias("day_offset"))
+    pairs = anchors.withColumn("_day", F.date_add("_day", F.col("day_offset"))).join(
+        priced.select("ticker", "_day", "closev"), on=["ticker", "_day"]
+    )
+    change = 100 * (F.col("closev") - F.col("_base")) / F.col("_base")
+    return pairs.groupBy("day_offset").agg(
+        F.count(F.lit(1)).alias("n_all"),
+        F.avg(change).alias("mean_all_pct"),
+        F.count_if("breakout").alias("n_breakouts"),
+        F.avg(F.when(F.col("breakout"), change)).alias("mean_breakout_pct"),
+    )
+
+
 def candle_series(scored: DataFrame) -> DataFrame:
     """OHLCV with direction: up when open <= close, so a flat day is up."""
     return scored.select(

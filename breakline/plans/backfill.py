@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breakline.functions.dates import wall_date
 from breakline.operators import backfill as BF
@@ -11,7 +12,7 @@ from breakline.operators import signals as S
 from breakline.plans.ingest import _PAGE_BARS, ARCHIVE_CTE, RESUME_CTE
 from breakline.plans.scoring import CURRENT_BARS_CTE, daily_cte, scored_cte
 from breakline.plans.tables import read_table
-from breakline.session import new_work_dir
+from breakline.session import materialize, new_work_dir
 from breakline.sources import archive, csv_files, vendor
 from breakline.sources import tables as TB
 
@@ -19,46 +20,72 @@ from breakline.sources import tables as TB
 AS_OF = "2025-01-02"
 
 
-def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_plan(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Weekdays still to download. With ``as_of``, none from that day on, whatever the watchlist asks for."""
     resume = archive.resume_points(archive.scan_archive_bars(read_table(spark, tables_dir, "archive_bars")))
-    return BF.backfill_plan(read_table(spark, tables_dir, "watchlist"), resume, AS_OF)
-
-
-def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir)
+    plan = BF.backfill_plan(read_table(spark, tables_dir, "watchlist"), resume, as_of or AS_OF)
+    return plan.where(F.col("day") < F.lit(as_of).cast("date")) if as_of else plan
 
 
 def download_day_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BF.download_day_status(read_table(spark, tables_dir, "vendor_pages"))
 
 
-def unfilled_plan_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BF.unfilled_plan_days(_plan(spark, tables_dir), read_table(spark, tables_dir, "vendor_pages"))
+def unfilled_plan_days(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    return BF.unfilled_plan_days(backfill_plan(spark, tables_dir, as_of), read_table(spark, tables_dir, "vendor_pages"))
 
 
-def extend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extend_history(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     return BF.extend_history(
         read_table(spark, tables_dir, "watchlist"),
         archive.scan_archive_bars(read_table(spark, tables_dir, "archive_bars")),
         vendor.page_bars(read_table(spark, tables_dir, "vendor_pages")),
-        _plan(spark, tables_dir),
+        backfill_plan(spark, tables_dir, as_of),
     )
 
 
-def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_history(
+    spark: SparkSession, tables_dir: str, as_of: str | None = None, files: str | None = None
+) -> DataFrame:
     """The whole download job: plan, extend, and write one CSV per watched ticker.
 
-    Files go to a new folder below the shared root; a watched ticker without
-    bars gets a file holding only the header. Returns the extended bars.
+    Files go to the folder ``files``, replacing those of an earlier run, or by
+    default to a new one below the shared root. A watched ticker without bars
+    gets a file holding only the header. Returns the extended bars.
     """
-    history = extend_history(spark, tables_dir).drop("origin")
-    target = new_work_dir(spark, "history_csv")
-    history.persist()
+    history = materialize(extend_history(spark, tables_dir, as_of).drop("origin"))
+    target = files or new_work_dir(spark, "history_csv")
     watched = read_table(spark, tables_dir, "watchlist").select("ticker").distinct()
     csv_files.write_files_per_key(spark, csv_files.bar_csv_lines(history, tickers=watched), target)
     return history
 
 
+def rerun_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    files: str | None = None,
+    first_as_of: str = "2024-12-30",
+    as_of: str = AS_OF,
+) -> DataFrame:
+    """Download up to one day, then again up to a later one, into the same folder.
+
+    Returns how each ticker's file grew: its bars after both runs and its
+    latest bar time.
+    """
+    folder = files or new_work_dir(spark, "history_csv")
+    backfill_history(spark, tables_dir, first_as_of, folder)
+    before = materialize(csv_files.bars_per_file(spark, folder).select("ticker", F.col("bars").alias("first_bars")))
+    backfill_history(spark, tables_dir, as_of, folder)
+    after = csv_files.bars_per_file(spark, folder)
+    return after.join(before, on="ticker", how="left").select("ticker", "first_bars", "bars", "last_bar")
+
+
+def reconcile_history_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the intraday table disagrees with the downloaded history, per ticker and day."""
+    current = B.current_bars(read_table(spark, tables_dir, "minute_bars"))
+    return BF.reconcile_history(extend_history(spark, tables_dir), current)
+
+
 def breakouts_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score breakouts over the extended history, stored as the intraday table."""
     target = new_work_dir(spark, "history_intraday")
@@ -80,11 +107,11 @@ def missing_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BF.missing_weekdays(B.daily_ohlcv(current))
 
 
-def write_bars_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export current bars as one headed CSV file per ticker; returns the lines."""
+def write_bars_csv(spark: SparkSession, tables_dir: str, files: str | None = None) -> DataFrame:
+    """Export current bars as one headed CSV file per ticker into ``files``; returns the lines."""
     current = B.current_bars(read_table(spark, tables_dir, "minute_bars")).drop("received_at")
-    lines = csv_files.bar_csv_lines(current).persist()
-    csv_files.write_files_per_key(spark, lines, new_work_dir(spark, "bars_csv"))
+    lines = materialize(csv_files.bar_csv_lines(current))
+    csv_files.write_files_per_key(spark, lines, files or new_work_dir(spark, "bars_csv"))
     return lines
 
 
@@ -93,7 +120,7 @@ def write_bars_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 PLAN_CTE = f"""
 bounds AS (
   SELECT w.ticker, coalesce(r.last_day, w.start_day) + 1 AS first_day,
-         coalesce(w.end_day, DATE '{AS_OF}') - 1 AS last_day
+         least(coalesce(w.end_day, DATE '{AS_OF}'), DATE '{AS_OF}') - 1 AS last_day
   FROM watchlist w LEFT JOIN resume r ON r.ticker = w.ticker),
 plan_days AS (
   SELECT DISTINCT ticker, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
@@ -127,6 +154,23 @@ EXTEND_HISTORY_SQL = f"WITH {EXTENDED_CTE} SELECT * FROM extended"
 
 BACKFILL_HISTORY_SQL = f"WITH {EXTENDED_CTE} SELECT * EXCLUDE (origin) FROM extended"
 
+_FILE_CTE = """files AS (
+  SELECT w.ticker, count(e.datetime) AS bars, date_trunc('second', max(e.datetime)) AS last_bar
+  FROM (SELECT DISTINCT ticker FROM watchlist) AS w LEFT JOIN extended e ON e.ticker = w.ticker GROUP BY w.ticker)"""
+
+RERUN_BACKFILL_SQL = f"""
+WITH first_run AS (WITH {EXTENDED_CTE.replace(AS_OF, "2024-12-30")},{_FILE_CTE} SELECT * FROM files),
+last_run AS (WITH {EXTENDED_CTE},{_FILE_CTE} SELECT * FROM files)
+SELECT l.ticker, f.bars AS first_bars, l.bars, l.last_bar FROM last_run l JOIN first_run f ON f.ticker = l.ticker"""
+
+RECONCILE_HISTORY_WITH_FEED_SQL = f"""WITH {EXTENDED_CTE},{CURRENT_BARS_CTE}
+SELECT e.ticker, CAST(e.datetime AS DATE) AS day, count(*) AS n_history,
+       count(*) FILTER (WHERE c.ticker IS NULL) AS n_missing,
+       count(*) FILTER (WHERE c.ticker IS NOT NULL AND (e.openv, e.highv, e.lowv, e.closev, e.volume)
+                        IS DISTINCT FROM (c.openv, c.highv, c.lowv, c.closev, c.volume)) AS n_different
+FROM extended e LEFT JOIN current_bars c ON c.ticker = e.ticker AND c.datetime = e.datetime
+GROUP BY e.ticker, CAST(e.datetime AS DATE)"""
+
 BREAKOUTS_FROM_HISTORY_SQL = f"WITH {EXTENDED_CTE},{daily_cte('extended')},{scored_cte()} SELECT * FROM scored"
 
 DOWNLOAD_DAY_STATUS_SQL = f"""WITH {_PAGE_BARS},

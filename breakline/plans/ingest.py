@@ -56,19 +56,19 @@ def duplicate_bar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.duplicate_bar_audit(read_table(spark, tables_dir, "minute_bars"))
 
 
-def validate_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flag bad landed rows and write them to a quarantine table."""
+def validate_minute_bars(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Flag bad landed rows and write them to the ``quarantine`` table (by default a new one)."""
     flagged = B.validate_minute_bars(read_table(spark, tables_dir, "minute_bars"))
-    target = new_work_dir(spark, "bar_quarantine")
+    target = quarantine or new_work_dir(spark, "bar_quarantine")
     TB.write_table(flagged, target)
     return spark.read.parquet(target)
 
 
-def decode_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode messages; undecodable ones are written to a quarantine table."""
+def decode_bar_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Decode messages; undecodable ones go to the ``quarantine`` table (by default a new one)."""
     raw = read_table(spark, tables_dir, "bar_messages")
     good, bad = messages.split_messages(raw)
-    TB.write_table(bad, new_work_dir(spark, "message_quarantine"))
+    TB.write_table(bad, quarantine or new_work_dir(spark, "message_quarantine"))
     return good
 
 
@@ -89,15 +89,15 @@ def late_bar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_bar_audit(decoded)
 
 
-def breakouts_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def breakouts_from_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Score breakouts from raw messages in batch, without lateness losses.
 
-    Undecodable messages are set aside in a quarantine table; the latest
+    Undecodable messages are set aside in the ``quarantine`` table; the latest
     published message of each bar wins.
     """
     raw = read_table(spark, tables_dir, "bar_messages")
     good, bad = messages.split_messages(raw)
-    TB.write_table(bad, new_work_dir(spark, "message_quarantine"))
+    TB.write_table(bad, quarantine or new_work_dir(spark, "message_quarantine"))
     return S.detect_breakouts(B.daily_ohlcv(messages.latest_message_bars(good)))
 
 

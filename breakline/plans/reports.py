@@ -122,6 +122,15 @@ FROM anchors a JOIN scored s
   ON s.ticker = a.ticker
  AND CAST(s.datetime AS DATE) BETWEEN a.anchor - INTERVAL 30 DAY AND a.anchor + INTERVAL 30 DAY"""
 
+BREAKOUT_FOLLOW_THROUGH_SQL = f"""{SCORED_CTES},
+priced AS (SELECT ticker, CAST(datetime AS DATE) AS day, closev, breakout FROM scored WHERE closev <> 0),
+pairs AS (
+  SELECT p.day - a.day AS day_offset, a.breakout, 100 * (p.closev - a.closev) / a.closev AS change
+  FROM priced a JOIN priced p ON p.ticker = a.ticker AND p.day BETWEEN a.day - 30 AND a.day + 30)
+SELECT day_offset, count(*) AS n_all, avg(change) AS mean_all_pct, count(*) FILTER (WHERE breakout) AS n_breakouts,
+       avg(change) FILTER (WHERE breakout) AS mean_breakout_pct
+FROM pairs GROUP BY day_offset"""
+
 _LOCAL_INSTANT = "timezone('UTC', timezone('America/Sao_Paulo', datetime)) AS local_instant"
 
 DASHBOARD_HISTORY_SQL = f"{SCORED_CTES} SELECT *, {_LOCAL_INSTANT} FROM scored ORDER BY datetime, ticker"
@@ -160,16 +169,18 @@ def edge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.edge_rows(detect_breakouts(spark, tables_dir))
 
 
-def default_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.default_anchor(detect_breakouts(spark, tables_dir), AS_OF)
+def default_anchor(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return R.default_anchor(detect_breakouts(spark, tables_dir), as_of)
 
 
 def trailing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.trailing_days(detect_breakouts(spark, tables_dir), days=30)
 
 
-def slice_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.slice_period(detect_breakouts(spark, tables_dir), PERIOD_START, PERIOD_END)
+def slice_period(
+    spark: SparkSession, tables_dir: str, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    return R.slice_period(detect_breakouts(spark, tables_dir), start, end)
 
 
 def breakout_context(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +188,11 @@ def breakout_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.breakout_context(materialize(detect_breakouts(spark, tables_dir)), days=30)
 
 
+def breakout_follow_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether breakouts last: mean price changes on the 30 days before and after."""
+    return R.breakout_follow_through(materialize(detect_breakouts(spark, tables_dir)))
+
+
 def candle_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.candle_series(detect_breakouts(spark, tables_dir))
 
@@ -189,14 +205,14 @@ def deviation_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.deviation_series(detect_breakouts(spark, tables_dir))
 
 
-def dashboard_breakout_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_breakout_context(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     # The scored days feed both the default anchors and the rows around them.
-    return R.dashboard_breakout_context(materialize(detect_breakouts(spark, tables_dir)), AS_OF, days=30)
+    return R.dashboard_breakout_context(materialize(detect_breakouts(spark, tables_dir)), as_of, days=30)
 
 
 def dashboard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dashboard_history(detect_breakouts(spark, tables_dir))
 
 
-def dashboard_ticker_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dashboard_ticker_history(detect_breakouts(spark, tables_dir), HISTORY_TICKER)
+def dashboard_ticker_history(spark: SparkSession, tables_dir: str, ticker: str = HISTORY_TICKER) -> DataFrame:
+    return R.dashboard_ticker_history(detect_breakouts(spark, tables_dir), ticker)

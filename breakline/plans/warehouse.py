@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breakline.operators import bars as B
+from breakline.operators import revisions
 from breakline.operators import signals as S
 from breakline.plans.ingest import load_intraday
+from breakline.plans.scoring import SCORED_CTES
 from breakline.plans.tables import read_table
 from breakline.schemas import DAILY_COLUMNS
 from breakline.session import new_work_dir
@@ -74,6 +76,11 @@ def batch_detect_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_breakouts(spark, paths.breakouts)
 
 
+def breakout_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the breakouts table said the night each day appeared, and what it says now."""
+    return revisions.breakout_revisions(read_table(spark, tables_dir, "minute_bars"))
+
+
 def refresh_breakouts(spark: SparkSession, breakouts: str, new_daily: DataFrame, mean_rows: int = S.MEAN_ROWS) -> None:
     """Score new daily rows from the stored history and merge them in.
 
@@ -97,3 +104,39 @@ def refresh_breakouts(spark: SparkSession, breakouts: str, new_daily: DataFrame,
     scored = S.detect_breakouts(history.unionByName(new_daily.select(*DAILY_COLUMNS)))
     new_scored = scored.join(new_daily.select(*keys), on=keys, how="left_semi")
     upsert_breakouts(spark, breakouts, new_scored)
+
+
+# Reference SQL: every first load scored from the daily rows known that night.
+
+BREAKOUT_REVISIONS_SQL = f"""{SCORED_CTES},
+landed AS (
+  SELECT ticker, timezone('UTC', datetime) AS t, openv, highv, lowv, closev, volume,
+         timezone('UTC', received_at) AS received FROM minute_bars),
+loads AS (SELECT DISTINCT ticker, CAST(t AS DATE) AS day, CAST(received AS DATE) AS load FROM landed),
+ranked AS (
+  SELECT l.*, o.day, o.load,
+         row_number() OVER (PARTITION BY l.ticker, l.t, o.load
+                            ORDER BY received DESC, volume DESC NULLS LAST, closev DESC NULLS LAST,
+                                     openv DESC NULLS LAST, highv DESC NULLS LAST, lowv DESC NULLS LAST) AS rn
+  FROM landed l JOIN loads o ON o.ticker = l.ticker AND o.day = CAST(l.t AS DATE) AND CAST(l.received AS DATE) <= o.load),
+versions AS (
+  SELECT ticker, day, load, arg_max(closev, t) FILTER (WHERE closev IS NOT NULL) AS closev,
+         arg_max(closev, t) FILTER (WHERE closev IS NOT NULL) - arg_min(openv, t) FILTER (WHERE openv IS NOT NULL) AS move,
+         CAST(sum(volume) AS BIGINT) AS volume
+  FROM ranked WHERE rn = 1 GROUP BY ticker, day, load),
+firsts AS (SELECT ticker, day, min(load) AS first_load FROM versions GROUP BY ticker, day),
+known AS (
+  SELECT f.ticker, f.day, f.first_load, v.day AS other, arg_max(v, v.load) AS v
+  FROM firsts f JOIN versions v ON v.ticker = f.ticker AND v.day <= f.day AND v.load <= f.first_load
+  GROUP BY f.ticker, f.day, f.first_load, v.day),
+placed AS (SELECT *, row_number() OVER (PARTITION BY ticker, day ORDER BY other DESC) AS place FROM known),
+first_frames AS (
+  SELECT ticker, day, first_load, arg_max(v, other) AS own, avg(v.move ORDER BY other) AS mean_move,
+         max(v.move) FILTER (WHERE place <= 10) AS max_move, avg(v.volume ORDER BY other) AS mean_volume
+  FROM placed WHERE place <= 20 GROUP BY ticker, day, first_load)
+SELECT s.ticker, s.datetime, f.first_load, f.own.closev AS first_closev, f.own.volume AS first_volume,
+       coalesce(f.own.move > 0 AND f.own.move = f.max_move
+                AND (f.mean_move = 0 OR 100 * (f.own.move - f.mean_move) / nullif(f.mean_move, 0) > 100)
+                AND 100 * (f.own.volume - f.mean_volume) / nullif(f.mean_volume, 0) > 50, false) AS first_breakout,
+       s.closev, s.volume, s.breakout
+FROM scored s JOIN first_frames f ON f.ticker = s.ticker AND f.day = CAST(s.datetime AS DATE)"""

@@ -22,6 +22,8 @@ BAR_COLUMNS = [f.name for f in BAR.fields]
 # One row per ticker and calendar day.
 DAILY = T.StructType(BAR.fields + [T.StructField("o_to_c", T.DoubleType())])
 DAILY_COLUMNS = [f.name for f in DAILY.fields]
+# The daily table as the streaming window writes it, with the messages taken per day.
+COUNTED_DAILY = T.StructType(DAILY.fields + [T.StructField("n_messages", T.LongType())])
 
 # A daily row with its rolling indicators and the breakout flag.
 SCORED = T.StructType(

@@ -115,8 +115,8 @@ def bar_datetime_text(ts: Column) -> Column:
     return F.when(millis == "000", whole).otherwise(F.concat(whole, F.lit("."), millis))
 
 
-def message_value(description: Column | None = None) -> Column:
-    """The JSON text of a bar; null fields (and an empty description) left out."""
+def message_value(description: Column | None = None, extra: tuple[str, ...] = ()) -> Column:
+    """The JSON text of a bar and ``extra`` columns; null fields (and an empty description) left out."""
     fields = [F.col("ticker").alias("ticker")]
     if description is not None:
         fields.append(F.nullif(description, F.lit("")).alias("description"))
@@ -127,6 +127,7 @@ def message_value(description: Column | None = None) -> Column:
         F.col("lowv").alias("lowv"),
         F.col("closev").alias("closev"),
         F.col("volume").cast("long").alias("volume"),
+        *extra,
     ]
     return F.to_json(F.struct(*fields))
 

@@ -4,7 +4,7 @@ Bars are grouped into one-day tumbling windows on event time under a
 zero-delay watermark and emitted once, in append mode, when the watermark
 passes the end of the day. The newest day therefore stays open until a
 later bar arrives. Bars that arrive after their day was closed are dropped
-by Spark; ``start_late_drop_audit`` counts them per ticker and day.
+by Spark; ``late_drops`` counts them per ticker and day.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from breakline.functions.dates import day_start
 from breakline.operators.bars import merge_feeds
-from breakline.schemas import DAILY, DECODED_MESSAGE
+from breakline.schemas import COUNTED_DAILY, DAILY, DECODED_MESSAGE
 from breakline.sources import tables as TB
 
 DAY = "1 day"
@@ -31,13 +32,14 @@ def stream_daily_ohlcv(bars: DataFrame) -> DataFrame:
     The same rules as the batch roll-up. A first aggregate keeps the latest
     published version of each bar, so a bar that is sent again or corrected
     counts once; the second rolls the bars up: first non-null open, last
-    non-null close, high, low, summed volume, ``o_to_c``.
+    non-null close, high, low, summed volume, ``o_to_c``. ``n_messages``
+    counts every message taken, repeats included.
     """
     version = F.struct("published_at", "msg_partition", "msg_offset")
     latest = (
         bars.groupBy("ticker", F.unix_micros("datetime").alias("t"), F.window("datetime", DAY).alias("w"))
-        .agg(F.max_by(F.struct("openv", "highv", "lowv", "closev", "volume"), version).alias("b"))
-        .select("ticker", "t", F.window_time("w").alias("day_time"), "b.*")
+        .agg(F.max_by(F.struct("openv", "highv", "lowv", "closev", "volume"), version).alias("b"), F.count(F.lit(1)).alias("n"))
+        .select("ticker", "t", F.window_time("w").alias("day_time"), "b.*", "n")
     )
     return (
         latest.groupBy("ticker", F.window("day_time", DAY).alias("w"))
@@ -47,6 +49,7 @@ def stream_daily_ohlcv(bars: DataFrame) -> DataFrame:
             F.min("lowv").alias("lowv"),
             F.max_by("closev", F.when(F.col("closev").isNotNull(), F.col("t"))).alias("closev"),
             F.sum("volume").alias("volume"),
+            F.sum("n").alias("n_messages"),
         )
         .select(
             "ticker",
@@ -57,6 +60,7 @@ def stream_daily_ohlcv(bars: DataFrame) -> DataFrame:
             "closev",
             "volume",
             (F.col("closev") - F.col("openv")).alias("o_to_c"),
+            "n_messages",
         )
     )
 
@@ -141,54 +145,25 @@ def start_separate_clocks(
     return start_with_partitions(spark, writer, state_partitions)
 
 
-def start_late_drop_audit(
-    spark: SparkSession, merged: str, drops: str, checkpoint: str, files_per_batch: int | None = None
-) -> StreamingQuery:
-    """Count, per ticker and day, bars a zero-delay daily window refuses.
-
-    Spark filters a micro-batch's late rows with the watermark of the batch
-    before it: the latest bar time seen up to two batches back. This query
-    replays that rule over the same batches as the daily window (give both
-    the same ``files_per_batch``): it records each batch's latest bar time
-    in a small clock table and counts the rows of a day that had already
-    ended by that watermark. Both tables are written per batch id, so a
-    retried batch replaces its own output.
-    """
-    clock = f"{drops.rstrip('/')}/_clock"
-    counts = f"{drops.rstrip('/')}/counts"
-
-    def audit(batch: DataFrame, epoch_id: int) -> None:
-        batch_max = batch.agg(F.max("datetime").alias("max_time")).withColumn("epoch", F.lit(epoch_id))
-        batch_max.write.mode("overwrite").parquet(f"{clock}/epoch={epoch_id}")
-        watermark = None
-        if epoch_id >= 2:
-            earlier = spark.read.parquet(clock).where(F.col("epoch") <= epoch_id - 2)
-            watermark = earlier.agg(F.max("max_time")).first()[0]
-        if watermark is None:
-            late = batch.limit(0)
-        else:
-            day_end = F.date_trunc("day", "datetime") + F.expr("INTERVAL 1 DAY")
-            late = batch.where(day_end <= F.lit(watermark))
-        (
-            late.groupBy("ticker", F.to_date("datetime").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_dropped"))
-            .write.mode("overwrite")
-            .parquet(f"{counts}/epoch={epoch_id}")
-        )
+def late_drops(spark: SparkSession, merged: str, daily: str) -> DataFrame:
+    """(ticker, day, n_dropped): messages that came after their day was closed.
 
-    reader = read_merged(spark, merged, files_per_batch)
-    return (
-        reader.writeStream.foreachBatch(audit)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def read_late_drops(spark: SparkSession, drops: str) -> DataFrame:
-    """Total dropped bars per ticker and day."""
+    The daily window writes how many messages it took for each day. What the
+    merged stream holds beyond that, for a day no later than the newest closed
+    one, was refused. Both are durable tables, so restarts change nothing. Run
+    it when the daily window has caught up with the merged stream.
+    """
+    taken = spark.read.schema(COUNTED_DAILY).parquet(daily).select("ticker", "datetime", "n_messages")
+    newest = taken.agg(F.max("datetime").alias("_newest"))
+    sent = spark.read.schema(DECODED_MESSAGE).parquet(merged)
     return (
-        spark.read.parquet(f"{drops.rstrip('/')}/counts")
-        .groupBy("ticker", "day")
-        .agg(F.sum("n_dropped").alias("n_dropped"))
+        sent.groupBy("ticker", day_start("datetime").alias("datetime")).agg(F.count(F.lit(1)).alias("_sent"))
+        .join(F.broadcast(newest), F.col("datetime") <= F.col("_newest"))
+        .join(taken, on=["ticker", "datetime"], how="left")
+        .select(
+            "ticker",
+            F.to_date("datetime").alias("day"),
+            (F.col("_sent") - F.coalesce("n_messages", F.lit(0))).alias("n_dropped"),
+        )
+        .where(F.col("n_dropped") > 0)
     )

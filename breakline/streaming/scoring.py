@@ -46,7 +46,7 @@ STATE = T.StructType(
 )
 
 
-def _clean(v) -> float | None:
+def clean_number(v) -> float | None:
     if v is None:
         return None
     v = float(v)
@@ -99,8 +99,8 @@ def score_ticker(
         return
     out_mean, out_max, out_vol = [], [], []
     for move, volume in zip(pdf["o_to_c"].tolist(), pdf["volume"].tolist()):
-        moves.append(_clean(move))
-        volumes.append(_clean(volume))
+        moves.append(clean_number(move))
+        volumes.append(clean_number(volume))
         m, x, v = frame_values(moves, volumes)
         out_mean.append(m)
         out_max.append(x)

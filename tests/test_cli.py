@@ -36,3 +36,14 @@ def test_ingest_then_aggregate(spark, tmp_path):
     scored = read_breakouts(spark, f"{root}/breakouts")
     batch = detect_breakouts(daily)
     assert scored.exceptAll(batch).count() == 0 and batch.exceptAll(scored).count() == 0
+
+
+def test_job_parameters_name_the_last_day_and_the_files(spark, tmp_path):
+    out, files = str(tmp_path / "history"), tmp_path / "files"
+    files.mkdir()
+    args = ["job", "backfill_history", "--tables", tables_dir("sf0.001"), "--out", out, "--set", f"files={files}"]
+    assert main([*args, "--set", "as_of=2024-12-30"], spark=spark) == 0
+    watched = {r[0] for r in read_table(spark, tables_dir("sf0.001"), "watchlist").select("ticker").collect()}
+    assert {p.name for p in files.glob("*.csv")} == {f"{t}.csv" for t in watched}
+    lines = sum(len(p.read_text().splitlines()) - 1 for p in files.glob("*.csv"))
+    assert lines == spark.read.parquet(out).count() > 0

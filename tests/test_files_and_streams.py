@@ -133,8 +133,10 @@ def test_a_key_written_in_several_parts_is_joined_in_order(spark, tmp_path):
     previous = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
+        csv_files.write_files_per_key(spark, lines.where("line_no = 1"), out)
         csv_files.write_files_per_key(spark, lines, out)
     finally:
         spark.conf.set(key, previous)
+    assert spark.read.text(out).count() == 5000
     with open(os.path.join(out, "BIG.csv")) as f:
         assert f.read().splitlines() == [str(i) for i in range(5000)]

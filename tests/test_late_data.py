@@ -46,11 +46,11 @@ def test_daily_window_and_late_drops(spark, tmp_path):
     assert {k: r.volume for k, r in days.items()} == {("A", 1): 1, ("B", 1): 11, ("A", 2): 22}
     # The late 09:00 bar of the 2nd becomes the day's open.
     assert days[("A", 2)].openv == 1.0 + 5
-    run_to_end(
-        [D.start_late_drop_audit(spark, merged, str(tmp_path / "drops"), str(tmp_path / "ck2"), files_per_batch=1)]
-    )
-    drops = [(r.ticker, r.day.day, r.n_dropped) for r in D.read_late_drops(spark, str(tmp_path / "drops")).collect()]
-    assert drops == [("B", 1, 1)]
+    assert _drops(spark, merged, str(tmp_path / "daily")) == [("B", 1, 1)]
+
+
+def _drops(spark, merged, daily):
+    return sorted((r.ticker, r.day.day, r.n_dropped) for r in D.late_drops(spark, merged, daily).collect())
 
 
 def test_restart_adds_only_the_closed_day(spark, tmp_path):
@@ -63,3 +63,10 @@ def test_restart_adds_only_the_closed_day(spark, tmp_path):
     run_to_end([D.start_daily(spark, merged, out, ck, files_per_batch=1)])
     got = sorted((r.ticker, r.datetime.day, r.volume) for r in D.read_daily(spark, out).collect())
     assert got == [("A", 1, 1), ("A", 2, 22), ("A", 3, 3), ("B", 1, 11)]
+
+    late = [("C", 0, 100 + i, dt.datetime(2024, 1, 7), "C", None, dt.datetime(2024, 1, 2, 10), 1.0, 1.0, 1.0, 1.0, 7) for i in (0, 1)]
+    spark.createDataFrame(late, DECODED_MESSAGE).coalesce(1).write.mode("append").parquet(merged)
+    again = D.start_daily(spark, merged, out, ck, files_per_batch=1)
+    run_to_end([again])
+    # Bars refused before and after restarts both count, for a ticker without any closed day too.
+    assert _drops(spark, merged, out) == [("B", 1, 1), ("C", 2, 2)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from breakline.plans import backfill, ingest, reports, scoring
+from breakline.plans import backfill, ingest, reports, scoring, warehouse
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
@@ -12,7 +12,7 @@ SHARED = {"landed_bars", "latest_message_bars"}
 
 
 def _cases():
-    for mod in (scoring, reports, ingest, backfill):
+    for mod in (scoring, reports, ingest, backfill, warehouse):
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL"):
                 name = attr[:-4].lower()
