@@ -3,7 +3,9 @@
 Each document becomes a vector of transformed text statistics. For every
 language and source the minimum covariance determinant estimate finds the
 centre and spread of the tightest three quarters of its documents; a document
-whose Mahalanobis distance from that centre is too large is rejected.
+whose Mahalanobis distance from that centre is too large is rejected. Length
+is not part of the vector: a long text is no worse for being long, and texts
+too short to judge fail a fixed rule.
 
 The estimate is refined by concentration steps over all documents. A step
 sums moments per group and distance band, so a source that holds a third of
@@ -37,15 +39,16 @@ STEPS = 6
 MIN_GROUP = 200
 #: Spread, in thousandths, below which a statistic is taken as constant in a
 #: group; keeps the covariance invertible where most documents have no symbols.
-FLOORS = (500, 150, 100, 100, 150)
-#: Squared distance that a normal five-dimensional vector exceeds once in a hundred thousand.
-MAX_DISTANCE = 30.86
+FLOORS = (150, 100, 100, 150)
+#: Squared distance that a normal four-dimensional vector exceeds once in a hundred thousand.
+MAX_DISTANCE = 28.47
 BANDS_PER_DOUBLING = 16
 
 _SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(sorted(set(range(256)) - set(_SYMBOLS)))
 _CONTINUATION = bytes(range(0x80, 0xC0))
-_PAIRS = [(i, j) for i in range(5) for j in range(i, 5)]
+_SIZE = len(FLOORS)
+_PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
 
 
 def measure_text(data: bytes) -> tuple[int, int, int, int, int]:
@@ -70,10 +73,9 @@ def _base_failed(m: Column) -> Column:
 
 
 def _vector(m: Column) -> Column:
-    """Log length, word length, and the shares of symbols, repeated lines and repeated words."""
+    """Word length, and the shares of symbols, repeated lines and repeated words."""
     words = F.greatest(m["n_words"], F.lit(1))
     parts = (
-        F.log1p(m["n_words"]),
         F.log1p(m["word_chars"] / words),
         F.sqrt(m["n_symbols"] / words),
         F.sqrt(m["n_dup_lines"] / words),
@@ -84,7 +86,7 @@ def _vector(m: Column) -> Column:
 
 def _distance(x: Column, centre: Column, precision: Column) -> Column:
     """Squared Mahalanobis distance; ``precision`` holds the upper triangle, off-diagonals doubled."""
-    off = [x[i] - centre[i] for i in range(5)]
+    off = [x[i] - centre[i] for i in range(_SIZE)]
     return sum((precision[k] * off[i] * off[j] for k, (i, j) in enumerate(_PAIRS)), F.lit(0.0))
 
 
@@ -93,11 +95,11 @@ def _estimate(moments: pa.Array) -> pa.Array:
     out = []
     for row in moments:
         n, *sums = map(int, row.as_py())
-        cov = np.zeros((5, 5))
-        for (i, j), product in zip(_PAIRS, sums[5:]):
+        cov = np.zeros((_SIZE, _SIZE))
+        for (i, j), product in zip(_PAIRS, sums[_SIZE:]):
             cov[i, j] = cov[j, i] = float(n * product - sums[i] * sums[j]) / float(n * n)
         inverse = np.linalg.inv(cov + np.diag(np.square(FLOORS, dtype=float)))
-        out.append(([s / n for s in sums[:5]], [float(inverse[i, j]) * (1 if i == j else 2) for i, j in _PAIRS]))
+        out.append(([s / n for s in sums[:_SIZE]], [float(inverse[i, j]) * (1 if i == j else 2) for i, j in _PAIRS]))
     return pa.array(out, type=pa.struct([("centre", pa.list_(pa.float64())), ("precision", pa.list_(pa.float64()))]))
 
 
@@ -107,11 +109,11 @@ _estimate.__annotations__ = {"moments": pa.Array, "return": pa.Array}
 def _moments() -> list[Column]:
     """Exact sums of count, values and products over weighted rows of ``x``."""
     x, weight = F.col("x"), F.col("count").cast("decimal(18,0)")
-    values = [F.lit(1), *[x[i] for i in range(5)], *[x[i] * x[j] for i, j in _PAIRS]]
+    values = [F.lit(1), *[x[i] for i in range(_SIZE)], *[x[i] * x[j] for i, j in _PAIRS]]
     return [F.sum((v.cast("decimal(18,0)") * weight).cast("decimal(38,0)")).alias(f"m{k}") for k, v in enumerate(values)]
 
 
-_N_MOMENTS = 1 + 5 + len(_PAIRS)
+_N_MOMENTS = 1 + _SIZE + len(_PAIRS)
 
 
 def _fit(sums: DataFrame) -> DataFrame:
