@@ -46,7 +46,7 @@ MAX_DISCLOSURE = 0.8
 _MATCHES = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: Column | str) -> Column:
     """All matches as (start, end, value) in code points, from what stands between them."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
@@ -97,33 +97,22 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 
 def _neighbours(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, entity, context, term, start, end): terms near personal data."""
+    """(doc_id, text_key, entity, context, term): terms near personal data; one null where there are none."""
     text = F.coalesce(F.col("text"), F.lit(""))
     every = F.concat(*[known_spans(text, kind) for kind in KINDS])
     near = docs.where(text.rlike("[0-9@]")).select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.explode(every).alias("e"))
     begin = F.greatest(F.col("e.start") - CONTEXT_CHARS, F.lit(0))
     before = F.substring(F.col("text"), begin + 1, F.col("e.start") - begin)
     after = F.substring(F.col("text"), F.col("e.end") + 1, F.lit(CONTEXT_CHARS))
-    sides = F.array(
-        F.struct(begin.alias("at"), before.alias("side")), F.struct(F.col("e.end").alias("at"), after.alias("side"))
-    )
-    context = F.xxhash64(before, after).alias("context")
-    places = near.select("doc_id", "text_key", F.lower("e.value").alias("entity"), context, F.explode(sides).alias("s"))
-    terms = places.select("doc_id", "text_key", "entity", "context", "s.at", F.explode(matches(F.col("s.side"), TERM)).alias("t"))
-    return terms.select(
-        "doc_id",
-        "text_key",
-        "entity",
-        "context",
-        F.lower("t.value").alias("term"),
-        (F.col("at") + F.col("t.start")).alias("start"),
-        (F.col("at") + F.col("t.end")).alias("end"),
-    )
+    sides = near.select("doc_id", "text_key", F.lower("e.value").alias("entity"), before.alias("before"), after.alias("after"))
+    terms = F.concat(*[F.regexp_extract_all(side, F.lit(TERM), F.lit(0)) for side in ("before", "after")])
+    context = F.xxhash64("before", "after").alias("context")
+    return sides.select("doc_id", "text_key", "entity", context, F.explode_outer(terms).alias("term")).withColumn("term", F.lower("term"))
 
 
 def disclosing_terms(docs: DataFrame, neighbours: DataFrame) -> DataFrame:
     """(entity, term, disclosure) of the terms that reveal an entity, from counts over all documents."""
-    met = neighbours.groupBy("entity", "term", "context", "doc_id", "text_key").agg(F.lit(1).alias("one"))
+    met = neighbours.where("term IS NOT NULL").groupBy("entity", "term", "context", "doc_id", "text_key").agg(F.lit(1).alias("one"))
     contexts = met.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
     joint = contexts.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_contexts"))
     joint = materialize(joint.where(F.col("n_contexts") >= MIN_CONTEXTS))
@@ -139,24 +128,40 @@ def disclosing_terms(docs: DataFrame, neighbours: DataFrame) -> DataFrame:
     return counted.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= MAX_DISCLOSURE)
 
 
+def _term_spans(found: DataFrame) -> DataFrame:
+    """Add ``term``: all places in ``text`` of the words in ``wanted``, except inside known personal data."""
+    words = F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
+    spelled = F.array_distinct(F.filter(words, lambda word: F.array_contains("wanted", F.lower(word))))
+    found = found.withColumn("spelled", F.when(F.col("wanted").isNotNull(), spelled))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("spelled", "|"), F.lit(r")(?!\p{L})"))
+
+    def apart(place: Column) -> Column:
+        return ~F.exists(F.concat(*KINDS), lambda s: (s["start"] < place["end"]) & (place["start"] < s["end"]))
+
+    places = F.when(F.size("spelled") > 0, F.filter(matches(F.col("text"), pattern), apart))
+    return found.withColumn("term", F.coalesce(places, F.array().cast(_MATCHES)))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, text, email, ip, card, phone, term): spans (start, end, value) of every row of ``docs``.
 
-    A null or empty text has no spans. Repeated rows get equal spans. With an
-    empty table, or no entity met often enough, there are no terms.
+    A term that reveals an entity is listed wherever it stands in a text that
+    holds the entity. A null or empty text has no spans. Repeated rows get
+    equal spans. With an empty table, or no entity met often enough, there are
+    no terms.
     """
     neighbours = materialize(_neighbours(docs))
-    revealing = disclosing_terms(docs, neighbours)
-    span = F.struct("start", "end", F.col("term").alias("value"))
-    terms = (
-        neighbours.join(revealing, ["entity", "term"])
+    revealing = disclosing_terms(docs, neighbours).groupBy("entity").agg(F.collect_set("term").alias("terms"))
+    wanted = (
+        neighbours.select("entity", "doc_id", "text_key")
+        .distinct()
+        .join(revealing, "entity")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.sort_array(F.collect_set(span)).alias("term"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("wanted"))
     )
     scanned = _scanned(docs)
-    same = scanned["doc_id"].eqNullSafe(terms["_id"]) & (scanned["text_key"] == terms["_key"])
-    none = F.array().cast(_MATCHES)
-    return scanned.join(terms, same, "left").select("doc_id", "text", *KINDS, F.coalesce("term", none).alias("term"))
+    same = scanned["doc_id"].eqNullSafe(wanted["_id"]) & (scanned["text_key"] == wanted["_key"])
+    return _term_spans(scanned.join(wanted, same, "left")).select("doc_id", "text", *KINDS, "term")
 
 
 def _marked(kind: str, mark: str) -> Column:
