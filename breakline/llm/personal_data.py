@@ -37,7 +37,7 @@ PATTERNS = {
 #: What a text must hold for the kind's pattern to be worth running.
 GATES = {"email": r"@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": PATTERNS["card"], "phone": r"\+[0-9]"}
 
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}{2,}+"
 CONTEXT_CHARS = 80
 #: Different surroundings in which a term must meet an entity to count as evidence.
 MIN_CONTEXTS = 3
@@ -101,11 +101,16 @@ def _neighbours(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     every = F.concat(*[known_spans(text, kind) for kind in KINDS])
     near = docs.where(text.rlike("[0-9@]")).select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.explode(every).alias("e"))
-    begin = F.greatest(F.col("e.start") - CONTEXT_CHARS, F.lit(0))
+    # One character more on each side tells whether the outermost word is cut; a cut word is not a term.
+    begin = F.greatest(F.col("e.start") - CONTEXT_CHARS - 1, F.lit(0))
     before = F.substring(F.col("text"), begin + 1, F.col("e.start") - begin)
-    after = F.substring(F.col("text"), F.col("e.end") + 1, F.lit(CONTEXT_CHARS))
+    after = F.substring(F.col("text"), F.col("e.end") + 1, F.lit(CONTEXT_CHARS + 1))
     sides = near.select("doc_id", "text_key", F.lower("e.value").alias("entity"), before.alias("before"), after.alias("after"))
-    terms = F.concat(*[F.regexp_extract_all(side, F.lit(TERM), F.lit(0)) for side in ("before", "after")])
+    whole = [
+        F.when(F.length(side) > CONTEXT_CHARS, F.regexp_replace(side, cut, "")).otherwise(F.col(side))
+        for side, cut in (("before", r"\A\p{L}++"), ("after", r"(?<!\p{L})\p{L}++\z"))
+    ]
+    terms = F.concat(*[F.regexp_extract_all(side, F.lit(TERM), F.lit(0)) for side in whole])
     context = F.xxhash64("before", "after").alias("context")
     return sides.select("doc_id", "text_key", "entity", context, F.explode_outer(terms).alias("term")).withColumn("term", F.lower("term"))
 
