@@ -3,7 +3,9 @@
 Known forms are matched by pattern. For other strings two character Markov
 models, one of random strings and one of ordinary identifiers, compete: a
 string is reported when its log-likelihood ratio favours the random model by
-more than the odds against meeting a credential. The models are trained on
+more than the odds against meeting a credential. Strings without digits could
+be long words or names joined from words, so there every pair of letters must
+speak for the random model on average. The models are trained on
 labelled strings of the corpus itself: values of known credentials against
 ordinary words and identifiers.
 """
@@ -30,11 +32,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 MIN_VALUE = 8
 
-#: A string judged by the models: at least this long, with letters and digits.
+#: A string judged by the models: at least this long, with letters.
 RUN = re.compile(rb"[A-Za-z0-9_+/=-]{16,}")
 MIN_RUN = 16
 #: Log of the odds against a string of this kind being a credential.
 MIN_LOG_RATIO = 10.0
+#: Mean log ratio of a letter pair that a string without digits must exceed too; rare compounds reach about 1.
+MIN_PAIR_RATIO = 1.5
 #: Documents whose strings train the models: those with the smallest hashed ids.
 TRAINING_DOCUMENTS = 5_000
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_+/=-]{6,}")
@@ -102,9 +106,14 @@ class SecretScan:
         self.ratios = ratios
 
     def looks_random(self, run: bytes) -> bool:
-        if run.isdigit() or not any(48 <= c <= 57 for c in run) or not re.search(rb"[A-Za-z]", run):
+        words = re.findall(rb"[a-z]+", run.lower())
+        if not words:
             return False
-        return sum(self.ratios[run[i : i + 2]] for i in range(len(run) - 1)) > MIN_LOG_RATIO
+        if re.search(rb"[0-9]", run):
+            return sum(self.ratios[run[i : i + 2]] for i in range(len(run) - 1)) > MIN_LOG_RATIO
+        # Capitals and separators inside a name are no sign of chance.
+        ratios = [self.ratios[w[i : i + 2]] for w in words for i in range(len(w) - 1)]
+        return sum(ratios) > max(MIN_LOG_RATIO, MIN_PAIR_RATIO * len(ratios))
 
     def __call__(self, data: bytes) -> list[tuple[str, int, int]]:
         found = [(start, kind, end) for start, kind, end, _ in known_secrets(data)]
