@@ -122,21 +122,27 @@ def _fit(sums: DataFrame) -> DataFrame:
     return materialize(sums.select("pool", fitted.alias("fit")))
 
 
-def _pools(measured: DataFrame) -> DataFrame:
-    """(lang, source, pool): sources with too few documents share a pool per language, then one for all."""
+def _pools(measured: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lang, source, pool) twice: the pool that judges a source, and all pools that its documents belong to.
+
+    A source with too few documents is judged by its whole language, a
+    language with too few by all documents.
+    """
     sizes = measured.groupBy("lang", "source").count()
-    own = F.to_json(F.struct("lang", "source"))
-    language = F.to_json(F.struct("lang"))
-    first = sizes.withColumn("wanted", F.when(F.col("count") >= MIN_GROUP, own).otherwise(language))
-    enough = first.groupBy("wanted").agg(F.sum("count").alias("members")).where(F.col("members") >= MIN_GROUP)
-    pool = F.when(F.col("members").isNotNull(), F.col("wanted")).otherwise("all")
-    return materialize(first.join(enough, "wanted", "left").select("lang", "source", pool.alias("pool")))
+    own = F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))
+    language = F.concat(F.lit("language "), F.to_json(F.struct("lang")))
+    levels = F.posexplode(F.array(own, language, F.lit("all"))).alias("level", "pool")
+    member = materialize(sizes.select("lang", "source", "count", levels))
+    enough = member.groupBy("pool").agg(F.sum("count").alias("members")).where(F.col("members") >= MIN_GROUP)
+    judging = member.join(enough, "pool").groupBy("lang", "source").agg(F.min_by("pool", "level").alias("pool"))
+    judging = materialize(judging)
+    return judging, materialize(member.join(judging.select("pool").distinct(), "pool").select("lang", "source", "pool"))
 
 
 def _with_pool(docs: DataFrame, pools: DataFrame) -> DataFrame:
     p = pools.select(F.col("lang").alias("_pool_lang"), F.col("source").alias("_pool_source"), F.col("pool").alias("_pool"))
     match = docs["lang"].eqNullSafe(p["_pool_lang"]) & docs["source"].eqNullSafe(p["_pool_source"])
-    return docs.join(p, match, "left").drop("_pool_lang", "_pool_source")
+    return docs.join(p, match).drop("_pool_lang", "_pool_source")
 
 
 def fit_sources(measured: DataFrame) -> DataFrame:
@@ -146,9 +152,9 @@ def fit_sources(measured: DataFrame) -> DataFrame:
     ``MIN_GROUP`` documents has no fit.
     """
     sound = measured.where(~_base_failed(F.col("measures")))
-    pools = _pools(sound)
+    judging, members = _pools(sound)
     rows = materialize(
-        _with_pool(sound, pools).groupBy(F.col("_pool").alias("pool"), _vector(F.col("measures")).alias("x")).count()
+        _with_pool(sound, members).groupBy(F.col("_pool").alias("pool"), _vector(F.col("measures")).alias("x")).count()
     )
     sums = _moments()
     fits = _fit(rows.groupBy("pool").agg(*sums).where(F.col("m0") >= MIN_GROUP))
@@ -162,7 +168,7 @@ def fit_sources(measured: DataFrame) -> DataFrame:
         core = bands.withColumn("inside", before < CORE_SHARE * F.sum("m0").over(whole)).where("inside")
         total = [F.sum(f"m{k}").cast("decimal(38,0)").alias(f"m{k}") for k in range(_N_MOMENTS)]
         fits = _fit(core.groupBy("pool").agg(*total))
-    return materialize(pools.join(fits, "pool").select("lang", "source", "fit"))
+    return materialize(judging.join(fits, "pool").select("lang", "source", "fit"))
 
 
 def judge(measured: DataFrame, fits: DataFrame) -> DataFrame:
