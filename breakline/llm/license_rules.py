@@ -219,7 +219,8 @@ public-domain|hint|public domain|public domain
 openrail|name|openrail|(?:creativeml )?openrail(?: m)?
 llama|name|llama 2 community license|llama 2 community license(?: agreement)?
 llama|name|llama 3 community license|llama 3 community license(?: agreement)?
-proprietary|text|trade secret|contains (?:confidential|proprietary) (?:information|and trade secret).{1,60}
+proprietary|text|contains confidential|contains confidential (?:information|and trade secret).{1,60}
+proprietary|text|contains proprietary|contains proprietary (?:information|and trade secret).{1,60}
 proprietary|notice|proprietary and confidential|proprietary and confidential
 proprietary|notice|unauthorized copying|unauthorized copying of this (?:file|software|document|work)(?: via any medium)? is strictly prohibited
 proprietary|notice|without prior written permission|may not be (?:reproduced|copied|distributed)(?: [^ ]+){0,12} without prior written permission
