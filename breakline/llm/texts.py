@@ -11,13 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from breakline.session import ship_package
+from breakline.session import new_work_dir, ship_package
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` written once as Parquet in the shared folder and read back: smaller than a checkpoint for large tables."""
+    folder = new_work_dir(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def per_text(spark: SparkSession, fn: Callable[[bytes], Any], result: pa.DataType, text: Column) -> Column:
     """Apply ``fn`` to the UTF-8 bytes of each text; a null text counts as empty.
 
