@@ -1,17 +1,14 @@
-"""Removal of passages that an earlier document holds, by prefix-partitioned suffix trees.
-
-A suffix tree over all word positions does not fit anywhere, but its subtrees
-do. Suffixes are dealt by a prefix, the words at their window's anchor, and
-each group's subtree is built by itself, in leaf order: the suffixes under one
-inner node stand together once sorted. An inner node as deep as the window is
-a repeated passage, and the smallest doc_id below it keeps the words. Paths
-down to that depth travel as 64-bit fingerprints of their words, a third of the
-size of the words; two paths could only be confused within one group.
-
-A prefix that too many suffixes share is lengthened up to the whole window.
-Such a group is one deep node, of which only the smallest doc_id matters, and
-that is aggregated before the shuffle: a passage that a third of all documents
-hold costs one row per task.
+"""Removal of passages that an earlier document holds.
+
+A passage is a window of consecutive words. Windows are dealt by a prefix, the
+words at their anchor, and within a prefix equal windows come together by sorting
+64-bit hashes of all their words, a third of the size of the words. The smallest
+doc_id among equal windows keeps the words. No tree is built; two windows could
+only be confused within one prefix.
+
+A prefix that too many windows share is lengthened up to the whole window. Of
+such a group only the smallest doc_id matters, and that is aggregated before the
+shuffle: a passage that a third of all documents hold costs one row per task.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breakline.llm.components import connected_components
-from breakline.llm.texts import per_text, read_table
+from breakline.llm.texts import free_name, per_text, read_table
 from breakline.session import materialize
 
 SHINGLE_WORDS = 3
@@ -195,12 +195,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
     chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = materialize(chosen.groupBy(F.col("doc_id").alias("keep_id")).agg(F.count("*").alias("n")))
+    keep, n = free_name(docs, "keep_id"), free_name(docs, "n")
+    ids = materialize(chosen.groupBy(F.col("doc_id").alias(keep)).agg(F.count("*").alias(n)))
 
     def rows(condition: str) -> DataFrame:
-        return docs.join(ids.where(condition), docs["doc_id"].eqNullSafe(F.col("keep_id")), "left_semi")
+        return docs.join(ids.where(condition), docs["doc_id"].eqNullSafe(ids[keep]), "left_semi")
 
     # Only ids that repeat need their texts compared.
-    if ids.where("n > 1").isEmpty():
-        return rows("n = 1")
-    return rows("n = 1").unionByName(rows("n > 1").dropDuplicates(["doc_id", "text"]))
+    if ids.where(f"{n} > 1").isEmpty():
+        return rows(f"{n} = 1")
+    return rows(f"{n} = 1").unionByName(rows(f"{n} > 1").dropDuplicates(["doc_id", "text"]))
