@@ -18,6 +18,8 @@ costs one pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ CONTEXT_CHARS = 80
 MIN_CONTEXTS = 3
 MAX_DISCLOSURE = 0.8
 
+#: Matches that are appended to one array before it joins the others.
+_CHUNK = 256
 _MATCHES = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -50,16 +54,45 @@ def matches(text: Column, pattern: Column | str) -> Column:
     """All matches as (start, end, value) in code points, from what stands between them."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(_MATCHES).alias("found"))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        found = F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
-        return F.struct(end.alias("at"), F.concat(done["found"], found).alias("found"))
+    def place(at: Column, pair: Column) -> Column:
+        start = at + F.length(pair["gap"])
+        return F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"))
+
+    return _placed(F.arrays_zip(gaps.alias("gap"), values.alias("value")), place, _MATCHES)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _placed(items: Column, place: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``place(at, item)`` for each item in turn, ``at`` being the largest ``end`` before it.
+
+    Appending copies an array, so items are appended to short arrays, and those
+    to the result: a text with a hundred thousand matches takes seconds.
+    """
+
+    def add(done: Column, item: Column) -> Column:
+        def joined(new: Column) -> Column:
+            return F.struct(F.greatest(done["at"], new["end"]).alias("at"), F.concat(done["found"], F.array(new)).alias("found"))
+
+        return _bound(place(done["at"], item), joined)
+
+    def extend(done: Column, chunk: Column) -> Column:
+        part = F.aggregate(chunk, F.struct(done["at"].alias("at"), F.array().cast(kind).alias("found")), add)
+        return _bound(part, lambda p: F.struct(p["at"].alias("at"), F.concat(done["found"], F.array(p["found"])).alias("found")))
 
-    pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-    return F.aggregate(pairs, zero, add, lambda done: done["found"])
+    def whole(every: Column) -> Column:
+        chunks = F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(every) - 1) / _CHUNK).cast("int")), lambda k: F.slice(every, k * _CHUNK + 1, F.lit(_CHUNK))
+        )
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+        found = F.aggregate(chunks, zero, extend, lambda done: F.flatten(done["found"]))
+        return F.when(F.size(every) > 0, found).otherwise(F.array().cast(kind))
+
+    return _bound(items, whole)
 
 
 def _luhn(digits: Column) -> Column:
@@ -180,17 +213,22 @@ def sanitise(docs: DataFrame) -> DataFrame:
     marked = [
         _marked(kind, mark) for kind, mark in [*((kind, f"[{kind}]") for kind in KINDS), ("term", "[...]")]
     ]
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(gap, span["mark"])))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.otherwise(done["parts"]).alias("parts"))
+    def cleaned(letters: Column) -> Column:
+        def cut(at: Column, span: Column) -> Column:
+            gap = F.array_join(F.slice(letters, at + 1, F.greatest(span["start"] - at, F.lit(0))), "")
+            part = F.when(span["start"] >= at, F.concat(gap, span["mark"])).otherwise("")
+            return F.struct(span["end"].alias("end"), part.alias("part"))
+
+        def joined(parts: Column) -> Column:
+            rest = F.slice(letters, F.array_max(parts["end"]) + 1, F.size(letters))
+            return F.concat(F.array_join(parts["part"], ""), F.array_join(rest, ""))
+
+        return _bound(_placed(F.col("spans"), cut, "array<struct<end:int,part:string>>"), joined)
 
-    spans = F.array_sort(F.concat(*marked))
-    rest = F.length("text")
-    whole = F.aggregate(spans, zero, cut, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(F.col("text"), d["at"] + 1, rest)))
-    return find_personal_data(docs).select("doc_id", F.when(F.size(spans) == 0, F.col("text")).otherwise(whole).alias("text"))
+    found = find_personal_data(docs).select("doc_id", "text", F.array_sort(F.concat(*marked)).alias("spans"))
+    whole = _bound(F.regexp_extract_all("text", F.lit("(?s)."), F.lit(0)), cleaned)
+    return found.select("doc_id", F.when(F.size("spans") == 0, F.col("text")).otherwise(whole).alias("text"))
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
