@@ -20,13 +20,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from breakline.plans import backfill, ingest, reports, scoring, warehouse
+from breakline.plans import backfill, ingest, intraday, reports, scoring, warehouse
 from breakline.session import use_utc
 from breakline.streaming.aggregation import AggregationPaths, start_aggregation
 from breakline.streaming.ingest import IngestPaths, start_ingestion
 from breakline.streaming.sources import read_message_files, read_message_topics
 
-JOB_MODULES = (scoring, reports, ingest, backfill, warehouse)
+JOB_MODULES = (scoring, reports, ingest, backfill, warehouse, intraday)
 
 
 def batch_jobs() -> dict:

@@ -105,8 +105,10 @@ def detect_breakouts(
     return apply_rule(with_frames, move_pct, volume_pct)
 
 
-def apply_rule(with_frames: DataFrame, move_pct: float = MOVE_PCT, volume_pct: float = VOLUME_PCT) -> DataFrame:
-    """From daily rows with their three rolling values to scored rows."""
+def apply_rule(
+    with_frames: DataFrame, move_pct: float = MOVE_PCT, volume_pct: float = VOLUME_PCT, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """From daily rows with their three rolling values to scored rows; columns ``extra`` are kept."""
     return (
         with_frames.withColumn("oc_perc_20d_mean", percent_over(F.col("o_to_c"), F.col("oc_20d_mean")))
         .withColumn("vol_perc_20d_mean", percent_over(F.col("volume"), F.col("vol_20d_mean")))
@@ -124,6 +126,7 @@ def apply_rule(with_frames: DataFrame, move_pct: float = MOVE_PCT, volume_pct: f
             "maxoc_prev10d",
             "vol_20d_mean",
             "vol_perc_20d_mean",
+            *extra,
         )
         .withColumn("breakout", breakout_rule(move_pct, volume_pct))
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from breakline.plans import backfill, ingest, reports, scoring, warehouse
+from breakline.plans import backfill, ingest, intraday, reports, scoring, warehouse
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
@@ -12,7 +12,7 @@ SHARED = {"landed_bars", "latest_message_bars"}
 
 
 def _cases():
-    for mod in (scoring, reports, ingest, backfill, warehouse):
+    for mod in (scoring, reports, ingest, backfill, warehouse, intraday):
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL"):
                 name = attr[:-4].lower()
@@ -33,11 +33,17 @@ def test_intraday_table_matches_current_bars(spark):
     assert_same(ingest.current_bars_table(spark, folder), scoring.CURRENT_BARS_SQL, folder)
 
 
-@pytest.mark.parametrize("name", ["detect_breakouts", "backfill_plan", "decode_bar_messages", "late_bar_audit"])
+ODD = [
+    "detect_breakouts", "backfill_plan", "decode_bar_messages", "late_bar_audit",
+    "minute_bar_alerts", "first_breakout_signals", "roll_up_candles", "repair_feed_from_history",
+]
+
+
+@pytest.mark.parametrize("name", ODD)
 def test_odd_tables(spark, name):
     """The copy with nulls, repeated rows and repeated keys agrees too."""
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    mod = next(m for m in (scoring, ingest, backfill) if hasattr(m, name.upper() + "_SQL"))
+    mod = next(m for m in (scoring, ingest, backfill, intraday) if hasattr(m, name.upper() + "_SQL"))
     assert_same(getattr(mod, name)(spark, folder), getattr(mod, name.upper() + "_SQL"), folder)
