@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from breakline.functions.dates import day_start
-from breakline.operators.bars import merge_feeds
 from breakline.schemas import COUNTED_DAILY, DAILY, DECODED_MESSAGE
 from breakline.sources import tables as TB
 
@@ -119,32 +118,6 @@ def read_daily(spark: SparkSession, daily: str) -> DataFrame:
     return spark.read.schema(DAILY).parquet(daily)
 
 
-def start_separate_clocks(
-    spark: SparkSession,
-    feeds: dict[str, DataFrame],
-    daily: str,
-    checkpoint: str,
-    delay: str = "0 seconds",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """One decoded bar stream per feed, each with its own watermark, unioned.
-
-    Spark keeps the slowest feed's watermark as the global one, so a fast
-    feed no longer makes another feed's in-order bars late; an idle feed
-    holds back all output instead.
-    """
-    merged = merge_feeds(*[with_event_time(f, delay) for f in feeds.values()])
-    writer = (
-        stream_daily_ohlcv(merged)
-        .writeStream.format("parquet")
-        .option("path", daily)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    return start_with_partitions(spark, writer, state_partitions)
-
-
 def late_drops(spark: SparkSession, merged: str, daily: str) -> DataFrame:
     """(ticker, day, n_dropped): messages that came after their day was closed.
 

@@ -1,56 +1,34 @@
-"""One watermark per feed keeps a slow feed's in-order bars."""
+"""Every feed is judged by its own clock, from one source."""
 
 import datetime as dt
 
-from breakline.operators.bars import merge_feeds
 from breakline.schemas import DECODED_MESSAGE
-from breakline.streaming import daily as D
+from breakline.streaming.clocks import CLOCKED, start_own_clocks
+from breakline.streaming.daily import read_merged
 from breakline.streaming.ingest import run_to_end
 
-# Feed A jumps ahead to the 10th at once; feed B moves a day per file.
-FEED_A = [[("A", dt.datetime(2024, 1, 1, 10)), ("A", dt.datetime(2024, 1, 10, 10))],
-          [("A", dt.datetime(2024, 1, 10, 11))],
-          [("A", dt.datetime(2024, 1, 10, 12))],
-          [("A", dt.datetime(2024, 1, 10, 13))]]
-FEED_B = [[("B", dt.datetime(2024, 1, 1, 12))],
-          [("B", dt.datetime(2024, 1, 2, 10))],
-          [("B", dt.datetime(2024, 1, 3, 10))],
-          [("B", dt.datetime(2024, 1, 4, 10))]]
 
+def bar(ticker, offset, day, hour=10, volume=1):
+    t = dt.datetime(2024, 1, day, hour)
+    return (ticker, 0, offset, dt.datetime(2024, 1, 20), ticker, None, t, 1.0, None, 0.5, 1.5, volume)
 
-def _write(spark, folder, files):
-    offset = 0
-    for i, bars in enumerate(files):
-        rows = []
-        for ticker, t in bars:
-            rows.append((ticker, 0, offset, dt.datetime(2024, 1, 20, 0, i), ticker, None, t, 1.0, 2.0, 0.5, 1.5, 1))
-            offset += 1
-        spark.createDataFrame(rows, DECODED_MESSAGE).coalesce(1).write.mode("append").parquet(folder)
 
-
-def _feeds(spark, root):
-    return {n: D.read_merged(spark, f"{root}/{n}", files_per_batch=1) for n in ("a", "b")}
-
-
-def test_separate_clocks_keep_the_slow_feed(spark, tmp_path):
+def test_fast_feed_makes_no_other_feed_late(spark, tmp_path):
     root = str(tmp_path)
-    _write(spark, f"{root}/a", FEED_A)
-    _write(spark, f"{root}/b", FEED_B)
-
-    run_to_end([D.start_separate_clocks(spark, _feeds(spark, root), f"{root}/sep", f"{root}/ck_sep")])
-    separate = {(r.ticker, r.datetime.day) for r in D.read_daily(spark, f"{root}/sep").collect()}
-    assert {("B", 1), ("B", 2), ("B", 3)} <= separate
-
-    one_clock = D.with_event_time(merge_feeds(*_feeds(spark, root).values()))
-    query = (
-        D.stream_daily_ohlcv(one_clock)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/one")
-        .option("checkpointLocation", f"{root}/ck_one")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end([query])
-    single = {(r.ticker, r.datetime.day) for r in D.read_daily(spark, f"{root}/one").collect()}
-    assert ("B", 3) not in single
-    assert len([k for k in single if k[0] == "B"]) < len([k for k in separate if k[0] == "B"])
+    large = 2**60 + 1
+    slices = [
+        [bar("A", 0, 1), bar("A", 1, 10), bar("B", 0, 1, volume=large), bar("B", 1, 1, volume=None)],
+        [bar("A", 2, 10, 9), bar("A", 3, 9), bar("B", 2, 2)],
+        [bar("B", 3, 1), bar("B", 4, 3), bar("C", 0, 1)],
+    ]
+    for k, rows in enumerate(slices):
+        spark.createDataFrame(rows, DECODED_MESSAGE).coalesce(1).write.mode("append").parquet(f"{root}/bars")
+        if k:  # the last slice comes after a stop
+            bars = read_merged(spark, f"{root}/bars", files_per_batch=1)
+            run_to_end([start_own_clocks(bars, f"{root}/merged", f"{root}/ck", state_partitions=2)])
+    got = spark.read.schema(CLOCKED).parquet(f"{root}/merged").collect()
+    assert sorted(tuple(r)[:-2] for r in got if r.volume) == sorted(r for s in slices for r in s if r[-1])
+    assert len(got) == sum(map(len, slices))
+    assert {(r.ticker, r.msg_offset) for r in got if r.late} == {("A", 3), ("B", 3)}
+    clocks = {(r.ticker, r.msg_offset): r.feed_clock for r in got}
+    assert clocks["C", 0] is None and clocks["B", 4] == dt.datetime(2024, 1, 2, 10)
