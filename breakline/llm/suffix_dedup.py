@@ -20,6 +20,8 @@ which adds up before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -33,8 +35,7 @@ LENGTH = 400
 GRAM_BYTES = 32
 #: Anchored suffixes above which an anchor's windows are counted instead of sorted.
 MAX_GROUP = 10_000
-#: Suffixes that a task sorts at a time, whole groups each.
-_BATCH = 20_000
+_BATCH_BYTES = 8 << 20
 
 _REACH = LENGTH - GRAM_BYTES + 1
 _BYTE_HASH = anchors.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
@@ -57,18 +58,28 @@ def find_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(values), np.concatenate(places)
 
 
-def _suffixes(texts: pa.Array, shared: pa.Array) -> pa.Array:
-    """Each shared run's suffix from the anchor on, and the bytes in front of the anchor."""
-    out = []
-    for data, (anchor, place), n in anchors.shared_runs(texts, shared, find_anchors):
-        found = []
-        for value, times, packed in zip(anchor.tolist(), n.tolist(), place.tolist()):
-            first, _, back, count = anchors.unpack(packed)
-            at = first + back
-            found.append((value, times, data[at : first + count - 1 + LENGTH], data[first:at], packed))
-        out.append(found)
-    kinds = [("anchor", pa.int64()), ("n", pa.int64()), ("suffix", pa.binary()), ("front", pa.binary()), ("place", pa.int64())]
-    return pa.array(out, pa.list_(pa.struct(kinds)))
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc_id, text, shared): each shared run's suffix from the anchor on, and the bytes in front of the anchor."""
+    names = ["doc_id", "anchor", "suffix", "front", "place"]
+    for batch in batches:
+        ids, rows, size = batch.column(0), [], 0
+
+        def taken() -> pa.RecordBatch:
+            owners, *columns = zip(*rows)
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64())
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(owners)), *map(pa.array, columns, kinds)], names=names)
+
+        for owner, (data, (anchor, place), _) in enumerate(anchors.shared_runs(batch.column(1), batch.column(2), find_anchors)):
+            for value, packed in zip(anchor.tolist(), place.tolist()):
+                first, _, back, count = anchors.unpack(packed)
+                at = first + back
+                rows.append((owner, value, data[at : first + count - 1 + LENGTH], data[first:at], packed))
+                size += count + LENGTH
+                if size > _BATCH_BYTES:
+                    yield taken()
+                    rows, size = [], 0
+        if rows:
+            yield taken()
 
 
 def _matrix(strings: list[bytes], width: int) -> np.ndarray:
@@ -128,65 +139,75 @@ def induce(suffixes: list[bytes], fronts: list[bytes], group: np.ndarray, length
     return repeats
 
 
-def _repeats(groups: pa.Array) -> pa.Array:
-    """(doc_id, place, begin, end) of the repeated strings, ``begin`` and ``end`` in bytes of the text."""
-    sizes = np.diff(groups.offsets.to_numpy())
-    batch = np.cumsum(sizes) // _BATCH
-    out: list[list[tuple]] = []
-    for start, stop in zip(*(lambda cut: (cut[:-1], cut[1:]))(np.r_[0, np.flatnonzero(np.diff(batch)) + 1, len(groups)])):
-        rows = groups[int(start) : int(stop)].flatten()
-        group = np.repeat(np.arange(stop - start), sizes[start:stop])
-        found: list[list[tuple]] = [[] for _ in range(stop - start)]
-        if len(rows):
-            ids, places = rows.field("doc_id"), rows.field("place").to_numpy()
-            repeats = induce(rows.field("suffix").to_pylist(), rows.field("front").to_pylist(), group)
-            edge = np.zeros((len(rows), 1), np.int8)
-            turns = np.diff(np.hstack([edge, repeats.astype(np.int8), edge]), axis=1)
-            for (k, near), (_, far) in zip(np.argwhere(turns == 1).tolist(), np.argwhere(turns == -1).tolist()):
-                first, _, back, _ = anchors.unpack(int(places[k]))
-                found[group[k]].append((ids[k].as_py(), int(places[k]), first + back - far + 1, first + back - near + LENGTH))
-        out += found
-    doc_id = groups.type.value_type.field("doc_id").type
-    kinds = [("doc_id", doc_id), ("place", pa.int64()), ("begin", pa.int64()), ("end", pa.int64())]
-    return pa.array(out, pa.list_(pa.struct(kinds)))
-
-
-def _windows(suffixes: pa.Array, fronts: pa.Array) -> pa.Array:
-    """A digest of each 400-byte window of a run."""
-    out = []
-    for suffix, front in zip(suffixes, fronts):
-        data = front.as_py() + suffix.as_py()
-        out.append([xxhash.xxh128_digest(data[i : i + LENGTH]) for i in range(len(data) - LENGTH + 1)])
-    return pa.array(out, pa.list_(pa.binary()))
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, place, begin, end) of the repeated strings, ``begin`` and ``end`` in bytes of the text.
 
-
-_repeats.__annotations__ = {"groups": pa.Array, "return": pa.Array}
-_suffixes.__annotations__ = {"texts": pa.Array, "shared": pa.Array, "return": pa.Array}
-_windows.__annotations__ = {"suffixes": pa.Array, "fronts": pa.Array, "return": pa.Array}
+    Takes rows in the order of anchor and suffix. A group that a batch cuts waits
+    for its rest; groups are never above ``MAX_GROUP`` rows.
+    """
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+        group = rows.column("anchor").to_numpy()
+        whole = int(np.searchsorted(group == group[-1], True))
+        held = rows.slice(whole)
+        if whole:
+            yield from _found(rows.slice(0, whole))
+    if held is not None:
+        yield from _found(held)
+
+
+def _found(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Repeats among whole groups."""
+    places, values = rows.column("place").to_numpy(), rows.column("anchor").to_numpy()
+    group = np.cumsum(np.r_[False, values[1:] != values[:-1]])
+    repeats = induce(rows.column("suffix").to_pylist(), rows.column("front").to_pylist(), group)
+    edge = np.zeros((len(places), 1), np.int8)
+    turns = np.diff(np.hstack([edge, repeats.astype(np.int8), edge]), axis=1)
+    (row, near), (_, far) = np.nonzero(turns == 1), np.nonzero(turns == -1)
+    first, _, back, _ = anchors.unpack(places[row])
+    columns = [rows.column("doc_id").take(pa.array(row)), places[row], first + back - far + 1, first + back - near + LENGTH]
+    yield pa.RecordBatch.from_arrays([columns[0], *map(pa.array, columns[1:])], names=["doc_id", "place", "begin", "end"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of each 400-byte window of a run, with the place where it begins."""
+    for batch in batches:
+        for start in range(0, len(batch), 1_000):
+            rows = batch.slice(start, 1_000)
+            owners, begins, digests = [], [], []
+            columns = (rows.column(name) for name in ("suffix", "front", "place"))
+            for k, (suffix, front, place) in enumerate(zip(*columns)):
+                data = front.as_py() + suffix.as_py()
+                n = len(data) - LENGTH + 1
+                first = anchors.unpack(place.as_py())[0]
+                owners += [k] * n
+                begins += range(first, first + n)
+                digests += [xxhash.xxh128_digest(data[i : i + LENGTH]) for i in range(n)]
+            owner = pa.array(owners, pa.int64())
+            taken = [rows.column("doc_id").take(owner), rows.column("place").take(owner)]
+            yield pa.RecordBatch.from_arrays([*taken, pa.array(begins, pa.int64()), pa.array(digests, pa.binary())], names=["doc_id", "place", "begin", "window"])
 
 
 def repeated_strings(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """(doc_id, place, begin, end): strings of ``docs`` of which every 400 bytes start elsewhere too."""
-    suffixes = F.arrow_udf(_suffixes, "array<struct<anchor:bigint,n:bigint,suffix:binary,front:binary,place:bigint>>")
     placed, again = anchors.shared_anchors(docs, find_anchors)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    spans = f"doc_id {kind}, place long, begin long, end long"
 
     def runs(sizes: str) -> DataFrame:
-        found = suffixes(F.col("text").cast("binary"), "shared")
-        return anchors.sized(placed, sizes).select("doc_id", F.explode(found).alias("r")).select("doc_id", "r.*")
+        rows = anchors.sized(placed, sizes).select("doc_id", F.col("text").cast("binary").alias("text"), "shared")
+        return rows.mapInArrow(_suffixes, f"doc_id {kind}, anchor long, suffix binary, front binary, place long")
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    repeats = F.arrow_udf(_repeats, f"array<struct<doc_id:{kind},place:bigint,begin:bigint,end:bigint>>")
-    ordered = F.sort_array(F.collect_list(F.struct("suffix", "front", "doc_id", "place")))
-    few = runs(f"<= {max_group}").groupBy("anchor").agg(ordered.alias("g")).select(F.explode(repeats("g")).alias("f"))
+    order = ["anchor", "suffix", "front", "doc_id", "place"]
+    few = runs(f"<= {max_group}").repartition("anchor").sortWithinPartitions(*order).mapInArrow(_repeats, spans)
     if again.where(F.col("n") > max_group).isEmpty():
-        return few.select("f.*")
+        return few
 
-    windows = F.arrow_udf(_windows, "array<binary>")
-    many = runs(f"> {max_group}").select("doc_id", "place", F.posexplode(windows("suffix", "front")).alias("i", "window"))
+    many = runs(f"> {max_group}").mapInArrow(_windows, f"doc_id {kind}, place long, begin long, window binary")
     again = many.groupBy("window").agg(F.count("*").alias("times")).where("times > 1")
-    begin = F.shiftright("place", 32) + F.col("i")
-    counted = anchors.sealed(many.join(again, "window")).select("doc_id", "place", begin.alias("begin"), (begin + LENGTH).alias("end"))
-    return few.select("f.*").unionByName(counted)
+    counted = anchors.sealed(many.join(again, "window")).select("doc_id", "place", "begin", (F.col("begin") + LENGTH).alias("end"))
+    return few.unionByName(counted)
 
 
 def _without(texts: pa.Array, found: pa.Array) -> pa.Array:
