@@ -17,6 +17,7 @@ each shuffle; no language, however large, is ever held in one task.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,8 +83,8 @@ class Scan:
     """Counts the active phrases in (lang, text) rows."""
 
     def __init__(self, number: int, shards: int, words, pairs, segment: int):
-        """``words`` and ``pairs`` are broadcast bitmaps by the scan from which they hold."""
-        self.number, self.shards, self.words, self.pairs, self.segment = number, shards, words, pairs, segment
+        """``words`` and ``pairs`` are broadcast: compressed bitmaps by the scan from which they hold."""
+        self.number, self.shards, self.packed, self.segment = number, shards, (words, pairs), segment
 
     def _due(self, started: np.ndarray) -> np.ndarray:
         return (started <= self.number) & (started.astype(np.int16) + self.shards > self.number)
@@ -101,20 +102,20 @@ class Scan:
             word = coded.dictionary.take(pa.array(own))
             yield _counted(n[own], hashes[own], lang=pa.array([lang] * len(own), pa.string()), word=word)
             yield _counted(n.sum(keepdims=True), None, lang=pa.array([lang]))
-        if not self.words.value:
+        if not self.words:
             return
-        active = _started(_slot(hashes), self.words.value)
+        active = _started(_slot(hashes), self.words)
         active[cut] = _NEVER
         due = self._due(np.maximum(active[ids[:-1]], active[ids[1:]]))
         due[: max(0, repeated - 1)] = False
         keys, n = np.unique(ids[:-1][due].astype(np.int64) << 21 | ids[1:][due], return_counts=True)
         a, b = keys >> 21, keys & (1 << 21) - 1
         yield _counted(n, hashes[a], hashes[b], started=np.maximum(active[a], active[b]))
-        if not self.pairs.value:
+        if not self.pairs:
             return
 
         def pair_started(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            started = _started(_slot(hashes[a], hashes[b]), self.pairs.value)
+            started = _started(_slot(hashes[a], hashes[b]), self.pairs)
             started[cut[a] | cut[b]] = _NEVER
             return started
 
@@ -127,6 +128,9 @@ class Scan:
         yield _counted(n, hashes[a], hashes[b], hashes[c], started=np.maximum(pair_started(a, b), pair_started(b, c)))
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self.words, self.pairs = (
+            {scan: np.frombuffer(zlib.decompress(bits), np.uint8) for scan, bits in packed.value.items()} for packed in self.packed
+        )
         for batch in batches:
             texts: dict[str, list[bytes]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -176,7 +180,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     pairs: dict[int, np.ndarray] = {}
     counts, scan = None, 0
     while True:
-        live = [spark.sparkContext.broadcast(dict(b)) for b in (words, pairs)]
+        live = [spark.sparkContext.broadcast({k: zlib.compress(b, 1) for k, b in bits.items()}) for bits in (words, pairs)]
         shard = texts.where(F.col("shard") == scan % shards).select("lang", "text")
         found = shard.mapInArrow(Scan(scan, shards, *live, _SEGMENT), _COUNTED)
         every = found if counts is None else found.unionByName(counts)
@@ -184,6 +188,8 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
         # A phrase that has seen every shard has its final count.
         unfinished = F.col("started") + shards > scan + 1
         counts = written(whole.where(unfinished | (F.col("n") >= min_count) | (F.col("lang").isNotNull() & F.col("word").isNull())))
+        for sent in live:
+            sent.destroy()
         scan += 1
         enough = counts.where(F.col("n") >= min_count)
         if scan <= shards:
