@@ -32,7 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Bytes 0 to 255 become the letters from U+0100 on.
 _LETTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-_CACHED_PARTS = 100_000
+_CACHED_PARTS = 50_000
+_CACHED_LETTERS = 32
 
 
 def _letters(data: bytes) -> str:
@@ -74,16 +75,17 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class _Parts(dict):
-    """The ids of each part of a text as 32-bit numbers, encoded when first asked for."""
+    """The ids of each part of a text as 32-bit numbers; short parts are encoded when first asked for and kept."""
 
     def __init__(self, model: bytes):
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= _CACHED_PARTS:
-            self.clear()
         ids = array("i", [piece - 1 for piece in self.encode(_letters(part.encode()))]).tobytes()
-        self[part] = ids
+        if len(part) <= _CACHED_LETTERS:
+            if len(self) >= _CACHED_PARTS:
+                self.clear()
+            self[part] = ids
         return ids
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from breakline.llm.texts import free_name, per_text, read_table
+from breakline.llm.texts import free_name, per_text, read_table, written
 from breakline.session import materialize
 
 MIN_WORDS = 50
@@ -37,9 +37,13 @@ SCALE = 1000
 CORE_SHARE = 0.75
 STEPS = 6
 MIN_GROUP = 200
-#: Spread, in thousandths, below which a statistic is taken as constant in a
-#: group; keeps the covariance invertible where most documents have no symbols.
-FLOORS = (150, 100, 100, 150)
+#: What chance alone makes of each statistic in a short text, in thousandths: the
+#: mean length of 50 words, one symbol or repeated line in 100 words, one repeated
+#: phrase. Added to the spread of a group; else its most even three quarters would
+#: condemn a short text for a single repeated line.
+CHANCE = (55, 100, 100, 150)
+#: A covariance fitted to the tightest three quarters of normal vectors is this much too small.
+CORE_FACTOR = 1.486
 #: Squared distance that a normal four-dimensional vector exceeds once in a hundred thousand.
 MAX_DISTANCE = 28.47
 BANDS_PER_DOUBLING = 16
@@ -47,7 +51,7 @@ BANDS_PER_DOUBLING = 16
 _SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(sorted(set(range(256)) - set(_SYMBOLS)))
 _CONTINUATION = bytes(range(0x80, 0xC0))
-_SIZE = len(FLOORS)
+_SIZE = len(CHANCE)
 _PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
 
 
@@ -97,8 +101,8 @@ def _estimate(moments: pa.Array) -> pa.Array:
         n, *sums = map(int, row.as_py())
         cov = np.zeros((_SIZE, _SIZE))
         for (i, j), product in zip(_PAIRS, sums[_SIZE:]):
-            cov[i, j] = cov[j, i] = float(n * product - sums[i] * sums[j]) / float(n * n)
-        inverse = np.linalg.inv(cov + np.diag(np.square(FLOORS, dtype=float)))
+            cov[i, j] = cov[j, i] = CORE_FACTOR * float(n * product - sums[i] * sums[j]) / float(n * n)
+        inverse = np.linalg.inv(cov + np.diag(np.square(CHANCE, dtype=float)))
         out.append(([s / n for s in sums[:_SIZE]], [float(inverse[i, j]) * (1 if i == j else 2) for i, j in _PAIRS]))
     return pa.array(out, type=pa.struct([("centre", pa.list_(pa.float64())), ("precision", pa.list_(pa.float64()))]))
 
@@ -168,7 +172,8 @@ def fit_sources(measured: DataFrame) -> DataFrame:
         core = bands.withColumn("inside", before < CORE_SHARE * F.sum("m0").over(whole)).where("inside")
         total = [F.sum(f"m{k}").cast("decimal(38,0)").alias(f"m{k}") for k in range(_N_MOMENTS)]
         fits = _fit(core.groupBy("pool").agg(*total))
-    return materialize(judging.join(fits, "pool").select("lang", "source", "fit"))
+    # Written as a file, its size is known: Spark sends it to the documents as long as it is small.
+    return written(judging.join(fits, "pool").select("lang", "source", "fit"))
 
 
 def judge(measured: DataFrame, fits: DataFrame) -> DataFrame:

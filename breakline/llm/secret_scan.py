@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +47,7 @@ TRAINING_DOCUMENTS = 5_000
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_+/=-]{6,}")
 
 SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-LABELLED_TYPE = pa.list_(pa.struct([("random", pa.bool_()), ("pair", pa.binary())]))
+LABELLED_TYPE = pa.list_(pa.struct([("random", pa.bool_()), ("pair", pa.binary()), ("n", pa.int64())]))
 
 
 def known_secrets(data: bytes) -> list[tuple[int, str, int, int]]:
@@ -59,14 +62,21 @@ def known_secrets(data: bytes) -> list[tuple[int, str, int, int]]:
     return found + [(m.start(), "hex", m.end(), m.start()) for m in HEX.finditer(text)]
 
 
-def labelled_pairs(data: bytes) -> list[tuple[bool, bytes]]:
-    """Neighbouring characters of a text's credentials (random) and of its other identifiers."""
-    text = data.decode("utf-8", "replace")
-    values = [text[value:end] for _, _, end, value in known_secrets(data)]
-    for start, _, end, _ in known_secrets(data):
-        text = text[:start] + " " * (end - start) + text[end:]
-    labelled = [(True, v) for v in values] + [(False, w) for w in _IDENTIFIER.findall(text)]
-    return [(random, (a + b).encode()) for random, v in labelled for a, b in zip(v, v[1:])]
+def labelled_pairs(data: bytes) -> list[tuple[bool, bytes, int]]:
+    """How often two characters follow each other in a text's credentials (random) and in its other identifiers."""
+    text, found = data.decode("utf-8", "replace"), sorted(known_secrets(data))
+    counts: Counter[tuple[bool, str]] = Counter()
+
+    def count(random: bool, word: str) -> None:
+        counts.update((random, word[i : i + 2]) for i in range(len(word) - 1))
+
+    at = 0
+    for start, _, end, value in [*found, (len(text), "", len(text), len(text))]:
+        for word in _IDENTIFIER.findall(text, at, max(at, start)):
+            count(False, word)
+        count(True, text[value:end])
+        at = max(at, end)
+    return [(random, pair.encode(), n) for (random, pair), n in counts.items()]
 
 
 def log_ratios(counts: dict[tuple[bool, bytes], int]) -> dict[bytes, float]:
@@ -95,7 +105,7 @@ def train(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> dict[byte
     order = F.xxhash64("doc_id")
     sample = docs.select("doc_id").distinct().orderBy(order, "doc_id").limit(max_documents)
     pairs = per_text(docs.sparkSession, labelled_pairs, LABELLED_TYPE, docs["text"])
-    rows = docs.join(sample, "doc_id", "left_semi").select(F.explode(pairs).alias("p")).groupBy("p.random", "p.pair").count()
+    rows = docs.join(sample, "doc_id", "left_semi").select(F.explode(pairs).alias("p")).groupBy("p.random", "p.pair").agg(F.sum("p.n"))
     return log_ratios({(r[0], bytes(r[1])): r[2] for r in rows.collect()})
 
 
@@ -118,14 +128,16 @@ class SecretScan:
     def __call__(self, data: bytes) -> list[tuple[str, int, int]]:
         found = [(start, kind, end) for start, kind, end, _ in known_secrets(data)]
         if any(len(w) >= MIN_RUN and RUN.search(w) for w in data.split()):
-            taken = sorted((start, end) for start, _, end in found)
+            starts = sorted(start for start, _, _ in found)
+            reach = list(accumulate((end for _, _, end in sorted(found)), max))
             at, chars = 0, 0
             for m in RUN.finditer(data):
                 if self.looks_random(m[0]):
                     chars += len(data[at : m.start()].decode("utf-8", "replace"))
                     at = m.start()
                     end = chars + len(m[0])
-                    if not any(s < end and e > chars for s, e in taken):
+                    before = bisect_left(starts, end)
+                    if not before or reach[before - 1] <= chars:
                         found.append((chars, "random", end))
         found.sort(key=lambda f: (f[0], KINDS.index(f[1])))
         return [(kind, start, end) for start, kind, end in found]
