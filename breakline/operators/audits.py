@@ -2,9 +2,10 @@
 
 "What had been seen before this message?" is a running maximum over all
 messages in publish order. A window without a partition would put every
-message in one task, so messages are first reduced to one maximum per minute:
-the running maximum over minutes is bounded by the calendar, and only within
-its own minute is a message compared with others.
+message in one task. Instead, messages are reduced to one maximum per publish
+time, those to one per second, and those to one per day. Each level only orders
+what lies inside one unit of the next, so no window holds more than a million
+rows, even when a bulk replay publishes everything within a minute.
 """
 
 from __future__ import annotations
@@ -21,17 +22,20 @@ def running_max_before(df: DataFrame, order_ts: str, value: str, out: str) -> Da
     Rows with equal ``order_ts`` do not see each other. Null when no earlier
     row has a value.
     """
-    keyed = df.withColumn("_k", F.unix_micros(F.col(order_ts))).withColumn("_minute", F.date_trunc("minute", order_ts))
-    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = keyed.groupBy("_minute").agg(F.max(value).alias("_max"))
-    before = minutes.select("_minute", F.max("_max").over(earlier).alias("_prior"))
-    inside = Window.partitionBy("_minute").orderBy("_k").rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        keyed.withColumn("_inside", F.max(value).over(inside))
-        .join(before, on="_minute", how="left")
-        .withColumn(out, F.greatest("_prior", "_inside"))
-        .drop("_minute", "_k", "_inside", "_prior")
-    )
+    keyed = df.withColumn("_k", F.unix_micros(order_ts))
+    times = keyed.groupBy("_k").agg(F.max(value).alias("_max")).withColumn("_second", F.floor(F.col("_k") / 1_000_000))
+    seconds = times.groupBy("_second").agg(F.max("_max").alias("_max")).withColumn("_day", F.floor(F.col("_second") / 86_400))
+    days = seconds.groupBy("_day").agg(F.max("_max").alias("_max"))
+
+    def before(unit: str, *inside: str):
+        earlier = Window.partitionBy(*inside).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("_max").over(earlier)
+
+    known = days.select("_day", before("_day").alias("_prior"))
+    for rows, unit, whole in ((seconds, "_second", "_day"), (times, "_k", "_second")):
+        own = rows.withColumn("_own", before(unit, whole)).join(known, on=whole)
+        known = own.select(unit, F.greatest("_prior", "_own").alias("_prior"))
+    return keyed.join(known, on="_k", how="left").withColumnRenamed("_prior", out).drop("_k")
 
 
 def late_bar_audit(decoded: DataFrame) -> DataFrame:

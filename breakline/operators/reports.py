@@ -174,22 +174,22 @@ def trailing_days(scored: DataFrame, days: int = CONTEXT_DAYS) -> DataFrame:
     )
 
 
-def _window_days(anchors: DataFrame, days: int) -> DataFrame:
-    """Explode each ``(ticker, anchor)`` into the dates of its +/- window."""
-    span = F.sequence(F.date_sub("anchor", days), F.date_add("anchor", days))
-    return anchors.select("ticker", "anchor", F.explode(span).alias("_day"))
-
-
 def around_anchors(scored: DataFrame, anchors: DataFrame, days: int = CONTEXT_DAYS) -> DataFrame:
     """Scored rows whose date lies within ``days`` of an anchor of their ticker.
 
-    The range condition becomes an equi-join on ``(ticker, date)`` after each
-    anchor is expanded to its ``2 * days + 1`` dates, so every output row is
-    found by a hash or sort-merge join and no anchor is compared with every
-    row of its ticker.
+    The calendar is cut into bins of ``days + 1`` dates. An anchor's window
+    touches two or three of them, so the range condition becomes an equi-join on
+    ``(ticker, bin)`` that compares an anchor with few rows beyond its own.
     """
-    keyed = scored.withColumn("_day", wall_date("datetime"))
-    return _window_days(anchors, days).join(keyed, on=["ticker", "_day"], how="inner").drop("_day")
+
+    def bin_of(day):
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    span = F.sequence(bin_of(F.date_sub("anchor", days)), bin_of(F.date_add("anchor", days)))
+    binned = anchors.select("ticker", "anchor", F.explode(span).alias("_bin"))
+    keyed = scored.withColumn("_bin", bin_of(wall_date("datetime")))
+    near = F.abs(F.date_diff(wall_date("datetime"), F.col("anchor"))) <= days
+    return binned.join(keyed, on=["ticker", "_bin"], how="inner").where(near).drop("_bin")
 
 
 def breakout_context(scored: DataFrame, days: int = CONTEXT_DAYS) -> DataFrame:
