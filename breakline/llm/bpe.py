@@ -13,7 +13,7 @@ import base64
 import os
 import struct
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _LETTERS = {byte: chr(0x100 + byte) for byte in range(256)}
 _CACHED_PARTS = 50_000
 _CACHED_LETTERS = 32
+#: Text that a worker encodes at a time, unless one text is longer.
+_PART_BYTES = 2 << 20
 
 
 def _letters(data: bytes) -> str:
@@ -120,11 +122,19 @@ class BytePairs:
         """Token ids of a text column and the bytes they decode to: struct<ids, decoded>."""
         ship_package(spark)
 
-        def both(texts: pa.Array) -> pa.Array:
+        def part(texts: pa.Array) -> pa.Array:
             ids = self.encode(texts)
             return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-        both.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                step = max(1, len(texts) * _PART_BYTES // max(1, texts.nbytes))
+                for start in range(0, len(texts), step):
+                    yield part(texts.slice(start, step))
+                    # Workers outlive their tasks and would keep the memory.
+                    pa.default_memory_pool().release_unused()
+
+        both.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
         return F.arrow_udf(both, "struct<ids:array<int>,decoded:binary>")(text.cast("binary"))
 
 
