@@ -1,7 +1,9 @@
 """CSV files and streaming queries against their batch counterparts."""
 
+import json
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from breakline.operators import bars as B
@@ -140,3 +142,24 @@ def test_a_key_written_in_several_parts_is_joined_in_order(spark, tmp_path):
     assert spark.read.text(out).count() == 5000
     with open(os.path.join(out, "BIG.csv")) as f:
         assert f.read().splitlines() == [str(i) for i in range(5000)]
+
+
+def test_a_file_is_put_in_order_from_small_blocks():
+    """The task that writes a file holds a fraction of its text at once."""
+    lines = [f"AAA,2024-01-02 09:{i // 60 % 60:02d}:{i % 60:02d},10.{i % 97:02d}0000,11.000000,9.500000,10.500000,{i}" for i in range(9000)]
+    numbers = [*range(5000, 9000), *range(5000)]  # two runs of lines of one file
+    batch = pa.record_batch({"_place": pa.array([0] * 9000, pa.int32()), "line_no": numbers, "line": [lines[i].encode() for i in numbers]})
+    (packed,) = csv_files.pack_lines(iter([batch]))
+    assert packed.num_rows == 2 and packed.nbytes < sum(map(len, lines)) / 4
+    texts = [t for b in csv_files.unpack_lines(iter([packed.take([1, 0])])) for t in b["text"].to_pylist()]
+    assert b"\n".join(texts).decode().split("\n") == lines
+
+
+def test_lines_in_any_order_become_files_in_line_order(spark, tmp_path):
+    rows = [(key, (7 * i) % 50 + 1, f"{key} {(7 * i) % 50 + 1} é") for i in range(50) for key in ("A", "B.C", "D")]
+    lines = spark.createDataFrame(rows, "ticker string, line_no long, line string").repartition(5)
+    for expected in (50, 20):  # the second, shorter export replaces the first
+        csv_files.write_files_per_key(spark, lines.where(F.col("line_no") <= expected), str(tmp_path))
+        for key in ("A", "B.C", "D"):
+            got = [r[0] for r in spark.read.text(str(tmp_path / f"{key}.csv")).collect()]
+            assert got == [f"{key} {i} é" for i in range(1, expected + 1)]
