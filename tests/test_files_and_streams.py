@@ -163,3 +163,20 @@ def test_lines_in_any_order_become_files_in_line_order(spark, tmp_path):
         for key in ("A", "B.C", "D"):
             got = [r[0] for r in spark.read.text(str(tmp_path / f"{key}.csv")).collect()]
             assert got == [f"{key} {i} é" for i in range(1, expected + 1)]
+
+
+def test_messages_are_numbered_without_moving_their_text(spark, tmp_path):
+    head = "ticker,timestamp,open,high,low,close,volume\n"
+    for name in ("AAA", "AAA.B", "BBB"):
+        (tmp_path / f"{name}.csv").write_text(head + "".join(f"{name},2024-01-02 09:30:00,1,1,1,1,{i}\n" for i in range(3000)))
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "20000")  # several splits a file
+    try:
+        published = csv_files.publish_bar_messages(spark, str(tmp_path))
+        got = {(m.topic, m.msg_offset): (m.msg_key, json.loads(m.value)["volume"]) for m in published.collect()}
+    finally:
+        spark.conf.set(key, previous)
+    assert "row_number" not in published._jdf.queryExecution().optimizedPlan().toString()
+    want = {("AAA", i): ("AAA.B", i) for i in range(3000)} | {("AAA", 3000 + i): ("AAA", i) for i in range(3000)}
+    assert got == want | {("BBB", i): ("BBB", i) for i in range(3000)}
