@@ -16,6 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,10 @@ from breakline.streaming.scoring import FRAMED, clean_number, frame_values
 
 REVISION = T.StructField("revision", T.LongType())
 DAY_VERSION = T.StructType([*DAILY.fields, REVISION])
-#: A bar's time and version, each in whole microseconds or positions, and its values.
-_BAR = ["t", "published", "msg_partition", "msg_offset", *BAR_VALUE_COLUMNS]
-_DAY_STATE = ", ".join(
-    [*(f"{c} array<bigint>" for c in _BAR[:4]), *(f"{c} array<double>" for c in BAR_VALUE_COLUMNS), "day array<double>", "revision bigint"]
-)
+#: A bar's time and version, each in whole microseconds or positions.
+_VERSION = ["t", "published", "msg_partition", "msg_offset"]
+#: All bars of a day are two blocks of numbers, column after column: versions as int64, values as float64 with NaN for null.
+_DAY_STATE = "versions binary, bar_values binary, day array<double>, revision bigint"
 _TICKER_STATE = ", ".join(["days array<bigint>", *(f"{c} array<double>" for c in (*BAR_VALUE_COLUMNS, "o_to_c")), "revision array<bigint>"])
 
 
@@ -49,21 +49,30 @@ def _candle(bars: pd.DataFrame) -> list[float | None]:
         values = bars[column].dropna()
         return clean_number(choose(values)) if len(values) else None
 
-    choices = [lambda v: v.iloc[0], max, min, lambda v: v.iloc[-1], sum]
+    choices = [lambda v: v.iloc[0], pd.Series.max, pd.Series.min, lambda v: v.iloc[-1], pd.Series.sum]
     return [pick(column, choose) for column, choose in zip(BAR_VALUE_COLUMNS, choices)]
 
 
+def _unpacked(block: bytes, columns: list[str], kind: type) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(columns, np.frombuffer(block, kind).reshape(len(columns), -1))))
+
+
+def _packed(bars: pd.DataFrame, columns: list[str], kind: type) -> bytes:
+    return b"".join(bars[c].to_numpy(kind).tobytes() for c in columns)
+
+
 def revise_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Take in new bars of one ticker-day; a new version of the day if any of its values changed."""
-    stored = state.get if state.exists else ([],) * len(_BAR) + (None, 0)
-    known = pd.DataFrame(dict(zip(_BAR, map(list, stored[: len(_BAR)]))))
-    frames = [f for f in (known, *(b[_BAR] for b in batches)) if len(f)]
-    bars = pd.concat(frames, ignore_index=True).sort_values(_BAR[:4], kind="stable").drop_duplicates("t", keep="last")
-    day, before, revision = _candle(bars), stored[-2], stored[-1]
+    frames, before, revision = [], None, 0
+    if state.exists:
+        versions, values, before, revision = state.get
+        frames = [pd.concat([_unpacked(versions, _VERSION, np.int64), _unpacked(values, BAR_VALUE_COLUMNS, np.float64)], axis=1)]
+    frames += [b[[*_VERSION, *BAR_VALUE_COLUMNS]].astype(dict.fromkeys(BAR_VALUE_COLUMNS, "float64")) for b in batches if len(b)]
+    bars = pd.concat(frames, ignore_index=True).sort_values(_VERSION, kind="stable").drop_duplicates("t", keep="last")
+    day = _candle(bars)
     changed = before is None or day != list(before)
     revision += changed
-    whole = [[int(v) for v in bars[c]] for c in _BAR[:4]]
-    state.update((*whole, *([clean_number(v) for v in bars[c]] for c in BAR_VALUE_COLUMNS), day, revision))
+    state.update((_packed(bars, _VERSION, np.int64), _packed(bars, BAR_VALUE_COLUMNS, np.float64), day, revision))
     if changed:
         move = None if day[0] is None or day[3] is None else day[3] - day[0]
         yield _rows([(key[0], key[1], *day, move, revision)], [*DAILY_COLUMNS, "revision"])
