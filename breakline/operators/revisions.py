Shuffle bars once for the first and present scores (breakout_revisions)

Symptom: The job wrote more than six times its input to shuffle files.
Evidence: Bars were shuffled by day to meet the loads of their day, repeated once per load, then shuffled and sorted again to pick the latest version of each: 162 MB, then 335 MB, for 0.08 GB of input.
Fix: Pick the latest version of a bar in each load first and note the load that brings it again. A bar then counts for every load between the two. One shuffle by ticker and day serves all of it, and the repeated rows go straight into the daily sums.
Effect: at 1 GB of input CPU 770 -> 399 s, shuffle 7.32 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 806 -> 303 MB; at 6 GB of input CPU 3702 -> 1522 s, shuffle 51.36 -> 10.60 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 6.48 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 1074 -> 303 MB; with hot keys, at 1 GB of input CPU 735 -> 477 s, shuffle 7.32 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 806 -> 303 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from bisect import bisect_right, insort
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakline.functions.dates import wall_date
@@ -25,15 +25,18 @@ _FRAMES = "oc_20d_mean double, maxoc_prev10d double, vol_20d_mean double"
 def daily_versions(landed: DataFrame) -> DataFrame:
     """Daily rows of each ticker-day as they stood after every ``load`` with bars of that day.
 
-    Bars are repeated once per load of their own day only, and most days
-    arrive in one load.
+    A bar stands from its own load until the next one that brings it again, so
+    it counts for every load of its day between the two. Most days arrive in
+    one load. Bars are shuffled and sorted once, by ticker and day.
     """
     day, load = wall_date("datetime").alias("_day"), wall_date("received_at")
     rows = landed.select(*B.LANDED_COLUMNS, day, load.alias("_load"))
     loads = rows.select("ticker", "_day", F.col("_load").alias("load")).distinct()
-    known = rows.join(loads, on=["ticker", "_day"]).where(F.col("_load") <= F.col("load")).drop("_day", "_load")
-    current = B.latest_by(known, ["ticker", "datetime", "load"], B.VERSION_ORDER)
-    return B.daily_ohlcv(current, keys=("ticker", "load"))
+    latest = B.latest_by(rows.repartition("ticker", "_day"), ["ticker", "_day", "datetime", "_load"], B.VERSION_ORDER)
+    again = F.lead("_load").over(Window.partitionBy("ticker", "_day", "datetime").orderBy("_load"))
+    stands = (F.col("_load") <= F.col("load")) & (F.col("_again").isNull() | (F.col("load") < F.col("_again")))
+    known = latest.withColumn("_again", again).join(loads, on=["ticker", "_day"]).where(stands)
+    return B.daily_ohlcv(known, keys=("ticker", "load"))
 
 
 def first_frames(versions: pd.DataFrame) -> pd.DataFrame:
