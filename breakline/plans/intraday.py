Fill gaps without rewriting stored bars (repair_feed_from_history)

Symptom: The job read its bars about nine times over and wrote the whole intraday table twice more to add a tenth to it.
Evidence: On 0.09 GB it read 38.5 million rows for 4.0 million landed ones. The merge of the missing bars took 12.5 million: the stored bars were sampled, shuffled and staged, then copied back. Summing up the changed days scanned and shuffled all bars twice.
Fix: The missing bars are known to be new keys, so the merge adds them as files of their own and leaves stored files alone. Days are summed up once, before the changed ones are chosen, and kept for the merge into the daily table. A bar without a time counts as held if the table has one for that ticker, so a second run adds nothing.
Effect: at 1 GB of input CPU 1476 -> 1079 s, shuffle 5.85 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 3.60 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 5159 -> 3263 s, shuffle 35.25 -> 18.88 GB, spill 0.00 -> 0.00 GB, read 37.71 -> 19.61 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 738 -> 571 MB; with hot keys, at 1 GB of input CPU 1227 -> 1119 s, shuffle 5.85 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 3.60 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -45,18 +45,21 @@ def fill_gaps(spark: SparkSession, paths: TablePaths, history: DataFrame) -> Dat
     bars stay as they are. A second run adds nothing.
     """
     keys = ["ticker", "datetime"]
-    stored = spark.read.parquet(paths.intraday)
-    missing = materialize(history.join(stored.select(*keys), keys, "left_anti").withColumn("received_at", F.lit(None).cast("timestamp")))
+    # Stored bars would look missing while a swap is unfinished.
+    TB.finish_swaps(spark, paths.intraday)
+    stored = spark.read.parquet(paths.intraday).select(*keys)
+    lacking = history.join(stored, [history[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+    missing = materialize(lacking.withColumn("received_at", F.lit(None).cast("timestamp")))
     added = materialize(missing.groupBy("ticker", day_start("datetime").alias("datetime")).agg(F.count("*").alias("n_added")))
     if added.isEmpty():
         return added
     TB.upsert(
         spark, paths.intraday, missing.select(*B.LANDED_COLUMNS), keys=keys, partition_col="day",
-        partition_expr=wall_date("datetime"), tiebreak=B.VERSION_ORDER, batch_wins=False,
+        partition_expr=wall_date("datetime"), tiebreak=B.VERSION_ORDER, batch_wins=False, new_keys=True,
     )
-    days = added.select("ticker", wall_date("datetime").alias("day"))
-    changed = spark.read.parquet(paths.intraday).join(days, ["ticker", "day"], "left_semi").drop("day", "received_at")
-    upsert_daily(spark, paths.daily, B.daily_ohlcv(changed))
+    # Bars are summed up before days are chosen, so that only daily rows are shuffled. The merge reads its batch several times.
+    daily = B.daily_ohlcv(spark.read.parquet(paths.intraday).drop("day", "received_at"))
+    upsert_daily(spark, paths.daily, materialize(daily.join(added, keys, "left_semi")))
     # Every later score may rest on a changed day.
     since = added.groupBy("ticker").agg(F.min("datetime").alias("_since"))
     scored = S.detect_breakouts(read_daily_table(spark, paths.daily).join(since.select("ticker"), "ticker", "left_semi"))

@@ -58,6 +58,7 @@ def upsert(
     partition_expr: Column,
     tiebreak: list[str] | None = None,
     batch_wins: bool = True,
+    new_keys: bool = False,
 ) -> None:
     """Merge ``batch`` into the table at ``path`` on ``keys``.
 
@@ -66,18 +67,22 @@ def upsert(
     such as messages ordered by publication). Other keys keep their own.
     Within the batch the row largest in ``tiebreak`` wins (nulls lowest), so
     the result does not depend on row order. ``partition_expr`` computes the
-    table's partition column from a row.
+    table's partition column from a row. With ``new_keys`` the caller has just
+    left out of ``batch`` every key that the table holds, so its rows are
+    added as files of their own and stored rows are neither read nor rewritten.
     """
     tiebreak = tiebreak or []
     order = ["_pri", *tiebreak] if batch_wins else [*tiebreak, "_pri"]
     batch = batch.withColumn(partition_col, partition_expr)
     columns = batch.columns
+    alone = _latest(batch.withColumn("_pri", F.lit(1)), keys, order, columns, partition_col)
     if not path_exists(spark, path):
-        _latest(batch.withColumn("_pri", F.lit(1)), keys, order, columns, partition_col).write.partitionBy(
-            partition_col
-        ).parquet(path)
+        write_table(alone, path, [partition_col], mode="errorifexists")
         return
     finish_swaps(spark, path)
+    if new_keys:
+        write_table(alone, path, [partition_col], mode="append")
+        return
     # Partition values of the batch: one per hour, day or month it spans, so
     # the list is bounded by the calendar, and the filter prunes the table to
     # those partitions at planning time.

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from breakline.operators import candles as C
 from breakline.operators import intraday as I
 from breakline.operators.sequence import with_frames
+from breakline.plans.intraday import fill_gaps
+from breakline.plans.warehouse import TablePaths, build_breakout_tables
 from breakline.schemas import BAR
+from breakline.streaming.scoring import read_breakouts
 
 
 def at(day, hour, minute=0):
@@ -58,3 +61,23 @@ def test_candles_from_candles_with_gaps(spark):
     assert got[5, at(1, 10, 55)] == (None,) * 6
     seven = C.merge_candles(C.bar_candles(spark.createDataFrame(rows[2:3], BAR)), 7).first()
     assert seven.datetime == at(1, 10, 2)  # 86 windows of 7 minutes after midnight
+
+
+def test_gaps_are_filled_without_rewriting_stored_bars(spark, tmp_path):
+    stored = [flat("A", at(1, 10)), ("A", at(1, 11), None, None, None, None, None), flat("A", at(4, 10)), ("A", None, 1.0, 1.0, 1.0, 1.0, 1)]
+    landed = spark.createDataFrame(stored + stored[:1], BAR).withColumn("received_at", F.lit(at(5, 0)))
+    paths = TablePaths(*(str(tmp_path / name) for name in ("intraday", "daily", "breakouts")))
+    build_breakout_tables(spark, landed, paths)
+    files = set((tmp_path / "intraday").rglob("*.parquet"))
+    # Held by the table with other values, or without a time; then bars that it lacks, one of them twice.
+    held = [flat("A", at(1, 11), 7.0), flat("A", at(4, 10), 7.0), ("A", None, 2.0, 2.0, 2.0, 2.0, 2)]
+    lacking = [flat("A", at(1, 12), 3.0), flat("B", at(2, 10)), flat("B", at(2, 10))]
+    history = spark.createDataFrame(held + lacking, BAR)
+    added = fill_gaps(spark, paths, history)
+    assert sorted(map(tuple, added.collect())) == [("A", at(1, 0), 1), ("B", at(2, 0), 2)]
+    assert files < set((tmp_path / "intraday").rglob("*.parquet"))
+    bars = spark.read.parquet(paths.intraday).select(*BAR.names)
+    assert set(map(tuple, bars.collect())) == {*stored, *lacking} and bars.count() == 6
+    days = {(r.ticker, r.datetime): (r.o_to_c, r.volume) for r in read_breakouts(spark, paths.breakouts).where("datetime is not null").collect()}
+    assert days == {("A", at(1, 0)): (3.0, 200), ("A", at(4, 0)): (1.0, 100), ("B", at(2, 0)): (1.0, 100)}
+    assert fill_gaps(spark, paths, history).isEmpty() and spark.read.parquet(paths.intraday).count() == 6
