@@ -51,6 +51,25 @@ def test_csv_scan_binds_by_header_and_skips_other_files(spark, tmp_path):
     assert sorted((m.topic, m.msg_offset) for m in published) == [("AAA", 0), ("BBB", 0)]
 
 
+def test_csv_files_are_read_once(spark, tmp_path):
+    """Headers bind after a byte order mark and blank lines, with quoted and unnamed columns, and in oddly named files."""
+    head, line = csv_files.CSV_HEADER, "2024-01-02 09:30:00,10,11,9.5,10.5"
+    texts = {
+        "A B+é%20": f"\ufeff\r\n \n{head}\r\nA,{line},1\r\nA,{line},\r\n",
+        "B": f'"note, made up",,{head.replace("open", chr(34) + "open" + chr(34))}\n"x, y",z,B,{line},2,more,than,named\n,,B,{line},2\n',
+        "C": f"{head}\n",
+        "D": "",
+        "E": f"{head}\n,{line}\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    bars = csv_files.scan_bar_csv_folder(spark, str(tmp_path))
+    assert bars._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted((r.ticker or "", r.openv, r.closev, r.volume or 0) for r in bars.collect()) == [
+        ("", 10.0, 10.5, 0), ("A", 10.0, 10.5, 0), ("A", 10.0, 10.5, 1), ("B", 10.0, 10.5, 2), ("B", 10.0, 10.5, 2),
+    ]
+
+
 def test_stream_scoring_equals_batch_across_restarts(spark, tmp_path):
     bars = B.current_bars(read_table(spark, tables_dir("sf0.001"), "minute_bars")).drop("received_at")
     daily = B.daily_ohlcv(bars).persist()
